@@ -20,8 +20,8 @@ PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 
 # Accepted invoice time layouts: ISO date with seconds, ISO date without
 # seconds, and US month-first date with hours and minutes (M/d/yyyy H:mm).
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})(:([0-9]{2}))?$"
-_US = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
+_US = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,25 +40,33 @@ def is_plain_integer(c: Column | str) -> Column:
 
 def parse_timestamp(c: Column | str) -> Column:
     """Invoice time text to ``timestamp_ntz``; unknown layouts and impossible
-    dates give null."""
+    dates give null.  The layout is checked once with a regular expression,
+    then fields are cut at fixed positions (ISO) or split at separators (US)."""
     value = _col(c)
 
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(value, pattern, idx).cast("int")
+    def num(x: Column) -> Column:
+        return x.cast("int")
 
-    def second(pattern: str, idx: int) -> Column:
-        s = F.regexp_extract(value, pattern, idx)
-        return F.when(s == "", F.lit(0)).otherwise(s.cast("int"))
-
-    iso_sec = second(_ISO, 7)
+    iso_seconds = F.when(F.length(value) == 19, num(F.substring(value, 18, 2))).otherwise(F.lit(0))
     iso = F.try_make_timestamp_ntz(
-        part(_ISO, 1), part(_ISO, 2), part(_ISO, 3), part(_ISO, 4), part(_ISO, 5), iso_sec
+        num(F.substring(value, 1, 4)),
+        num(F.substring(value, 6, 2)),
+        num(F.substring(value, 9, 2)),
+        num(F.substring(value, 12, 2)),
+        num(F.substring(value, 15, 2)),
+        iso_seconds,
     )
+    parts = F.split(value, "[/ :]")
     us = F.try_make_timestamp_ntz(
-        part(_US, 3), part(_US, 1), part(_US, 2), part(_US, 4), part(_US, 5), F.lit(0)
+        num(parts.getItem(2)),
+        num(parts.getItem(0)),
+        num(parts.getItem(1)),
+        num(parts.getItem(3)),
+        num(parts.getItem(4)),
+        F.lit(0),
     )
     return (
-        F.when(value.rlike(_ISO) & (iso_sec < 60), iso)
+        F.when(value.rlike(_ISO) & (iso_seconds < 60), iso)
         .when(value.rlike(_US), us)
         .cast("timestamp_ntz")
     )

@@ -1,9 +1,10 @@
 """Column expressions that tidy identifiers and free text.
 
 Spreadsheet cells arrive with tabs, no-break spaces and other Unicode white
-space around them.  Spark's ``trim`` only removes ASCII spaces, so stripping is
-done with a Unicode-aware regular expression that also covers the information
-separators U+001C to U+001F, which Python's ``str.strip`` treats as space.
+space around them.  Spark's ``trim`` only removes ASCII spaces, so stripping
+uses ``btrim`` with an explicit set of white-space characters, and inner runs
+are collapsed with a plain character class (no Unicode-mode regular
+expression, which is several times slower on long text).
 """
 
 from __future__ import annotations
@@ -11,10 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters treated as white space: Unicode white space plus U+001C-U+001F.
-_SPACE = r"[\s\x{1c}-\x{1f}]"
-_EDGES = rf"(?U)^{_SPACE}+|{_SPACE}+$"
-_RUNS = rf"(?U){_SPACE}+"
+# Characters treated as white space, in code-point order: the Unicode white
+# space characters plus the information separators U+001C-U+001F (the set
+# Python's str.strip removes).
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x20\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+_RUNS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE) + "]+"
 
 
 def _col(c: Column | str) -> Column:
@@ -23,7 +29,7 @@ def _col(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove white space at both ends, Unicode spaces included."""
-    return F.regexp_replace(_col(c), _EDGES, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def empty_to_null(c: Column) -> Column:

@@ -38,15 +38,43 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, store it in the checkpoint folder and return a
-    frame that reads it back, cutting the lineage so later actions neither
-    recompute the upstream plan nor depend on lost executors."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once, store it as Parquet in a fresh folder under the
+    checkpoint root and return a frame that reads it back.  This cuts the
+    lineage: later actions neither recompute the upstream plan nor depend on
+    executors that may have been lost."""
+    spark = df.sparkSession
+    path = new_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it; ``df`` should be
     cheap to count (materialized or aggregated)."""
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def write_done(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write into folder ``path`` committed (its ``_SUCCESS``
+    marker exists)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame that arrives in fewer partitions than the cluster has
+    task slots (a few large files) over all slots before CPU-heavy row work.
+    Inputs that already have enough partitions are returned unchanged, so a
+    large scan never pays for the extra shuffle."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)

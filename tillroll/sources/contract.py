@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import broadcast_if_small
+from tillroll.session import broadcast_if_small, spread
 from tillroll.sources.ledger import LEDGER_COLUMNS, REQUIRED_HEADERS
 
 # Number of accepted sheets up to which the sheet filter is broadcast.
@@ -52,7 +52,7 @@ def raw_lines(invoice_lines: DataFrame, sheet_headers: DataFrame) -> DataFrame:
         ["source_file", "source_sheet"],
         "left_semi",
     )
-    return lines.select(
+    return spread(lines).select(
         source_line_id().alias("source_line_id"),
         "source_file",
         "source_sheet",
