@@ -20,7 +20,7 @@ WHITESPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-_RUNS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE) + "]+"
+_SPACES = " " * len(WHITESPACE)
 
 
 def _col(c: Column | str) -> Column:
@@ -39,15 +39,25 @@ def empty_to_null(c: Column) -> Column:
 def normalize_identifier(c: Column | str, uppercase: bool = True) -> Column:
     """Strip, drop a trailing ``.0…`` left by spreadsheet number cells,
     turn empty into null and optionally upper-case."""
-    value = F.regexp_replace(strip(c), r"\.0+$", "")
+    stripped = strip(c)
+    # Only values ending in 0 with a dot can carry the suffix; the regular
+    # expression runs on those alone.
+    value = F.when(
+        stripped.endswith("0") & stripped.contains("."), F.regexp_replace(stripped, r"\.0+$", "")
+    ).otherwise(stripped)
     value = empty_to_null(value)
     return F.upper(value) if uppercase else value
 
 
 def normalize_text(c: Column | str, uppercase: bool = False) -> Column:
-    """Strip, collapse inner white-space runs to one space, empty to null."""
-    value = F.regexp_replace(strip(c), _RUNS, " ")
-    value = empty_to_null(value)
+    """Strip, collapse inner white-space runs to one space, empty to null.
+
+    Every white-space character is first mapped to a plain space
+    (``translate``), so collapsing is a search for two spaces, and the
+    regular expression runs only on the few values that have a run."""
+    spaced = F.translate(_col(c), WHITESPACE, _SPACES)
+    collapsed = F.when(F.instr(spaced, "  ") > 0, F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced)
+    value = empty_to_null(F.btrim(collapsed, F.lit(" ")))
     return F.upper(value) if uppercase else value
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import analyses, checks, cleaning, measures, profiling, reconcile
 from tillroll.operators import star as star_ops
-from tillroll.session import new_folder
+from tillroll.plans import build, integrity, reanalysis
+from tillroll.session import materialize, new_folder
 from tillroll.sources import contract, fingerprint, ledger, model_store
 from tillroll.sources.csv_io import read_csv, write_csv
 from tillroll.schemas import schema_of
@@ -266,8 +267,10 @@ def measure_parity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _model_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The seven model tables; staging is stored once and every table is
+    derived from the stored copy."""
     r = raw(spark, folder)
-    st = cleaning.staging_clean(r)
+    st = materialize(cleaning.staging_clean(r), "staging")
     s = star_ops.build_star(cleaning.valid_sales(st))
     audit = cleaning.cleaning_audit(cleaning.cleaning_summary(r, st))
     return {"pipeline_audit": audit, "staging_clean": st, **s.tables()}
@@ -288,7 +291,7 @@ def table_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 def baseline_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     r = raw(spark, folder)
-    st = cleaning.staging_clean(r)
+    st = materialize(cleaning.staging_clean(r), "staging")
     return reconcile.baseline_reconciliation(
         cleaning.cleaning_summary(r, st), star_ops.build_star(cleaning.valid_sales(st))
     )
@@ -323,3 +326,40 @@ def star_export(spark: SparkSession, folder: str) -> DataFrame:
     root = new_folder(spark, "model")
     model_store.load_model(_model_tables(spark, folder), root)
     return model_store.star_export(spark, root, new_folder(spark, "export"))
+
+
+# ---- whole runs ----------------------------------------------------------------
+
+
+def full_build(spark: SparkSession, folder: str) -> DataFrame:
+    return build.full_build(spark, folder, new_folder(spark, "build"))
+
+
+def build_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """A build stopped after loading the model, then started again with the
+    same run id: it resumes and publishes the same result."""
+    out = new_folder(spark, "build")
+    try:
+        build.full_build(spark, folder, out, build.BuildOptions(stop_after="load"))
+    except build.BuildInterrupted:
+        pass
+    return build.full_build(spark, folder, out)
+
+
+def reanalysis_run(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_folder(spark, "build")
+    build.full_build(spark, folder, out)
+    model_root = build.latest_model_root(spark, out, build.default_run_id(folder))
+    return reanalysis.reanalysis_run(spark, model_root, new_folder(spark, "reanalysis"))
+
+
+def analysis_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    root = new_folder(spark, "model")
+    model_store.load_model(_model_tables(spark, folder), root)
+    return reanalysis.analysis_manifest(spark, root, new_folder(spark, "analyses"))
+
+
+def artifact_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_folder(spark, "build")
+    build.full_build(spark, folder, out)
+    return integrity.artifact_integrity(spark, f"{out}/runs/{build.default_run_id(folder)}")
