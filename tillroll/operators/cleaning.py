@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.parse import parse_decimal, parse_timestamp
-from tillroll.functions.text import normalize_identifier, normalize_text
+from tillroll.functions.text import WHITESPACE, normalize_identifier, normalize_text
 from tillroll.sources.ledger import BUSINESS_COLUMNS
 
 NO_DESCRIPTION = "[NO DESCRIPTION]"
@@ -232,3 +232,159 @@ def rejects_by_sheet(staging: DataFrame) -> DataFrame:
     return staging.groupBy("source_file", "source_sheet", "record_status").agg(
         F.count(F.lit(1)).alias("row_count")
     )
+
+
+# ---- SQL statements of the same results, for cross-checking in DuckDB ----------
+#
+# They run over the ledger tables registered as views (invoice_lines,
+# sheet_headers) and restate the cleaning rules independently of the
+# DataFrame code above.
+
+_WS = WHITESPACE
+_SP = " " * len(WHITESPACE)
+_BUSINESS = "invoice_no, stock_code, description, quantity, invoice_timestamp, unit_price, customer_id, country"
+
+
+def _ident_sql(col: str, upper: bool) -> str:
+    inner = f"nullif(regexp_replace(trim({col}, '{_WS}'), '\\.0+$', ''), '')"
+    return f"upper({inner})" if upper else inner
+
+
+def _text_sql(col: str, upper: bool) -> str:
+    inner = f"nullif(trim(regexp_replace(translate({col}, '{_WS}', '{_SP}'), ' {{2,}}', ' ', 'g'), ' '), '')"
+    return f"upper({inner})" if upper else inner
+
+
+def _decimal_sql(col: str, precision: int, scale: int) -> str:
+    t = f"trim({col}, '{_WS}')"
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST({t} AS DECIMAL({precision},{scale})) END"
+
+
+def _timestamp_sql(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+        f"THEN try_strptime({col}, '%Y-%m-%d %H:%M:%S') "
+        f"WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}') "
+        f"THEN try_strptime({col}, '%Y-%m-%d %H:%M') "
+        f"WHEN regexp_full_match({col}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}') "
+        f"THEN try_strptime({col}, '%m/%d/%Y %H:%M') END"
+    )
+
+
+# Shared WITH-chain: accepted sheets, raw lines, normalized lines, first
+# copies, staging and valid sales.
+CLEANING_CTES = f"""
+WITH accepted AS (
+    SELECT DISTINCT source_file, source_sheet FROM sheet_headers
+    WHERE list_sort(list_distinct(header)) = list_sort(['Invoice', 'StockCode', 'Description', 'Quantity',
+                                                       'InvoiceDate', 'Price', 'Customer ID', 'Country'])
+),
+raw AS (
+    SELECT l.source_file || ':' || l.source_sheet || ':' || CAST(l.source_row_number AS VARCHAR) AS source_line_id,
+           l.source_file, l.source_sheet, l.sheet_ordinal, l.source_row_number,
+           l.invoice AS invoice_no, l.stock_code, l.description, l.quantity,
+           l.invoice_date AS invoice_timestamp, l.price AS unit_price, l.customer_id, l.country
+    FROM invoice_lines AS l SEMI JOIN accepted AS a USING (source_file, source_sheet)
+),
+norm AS (
+    SELECT source_line_id, source_file, source_sheet, sheet_ordinal, source_row_number,
+           {_ident_sql("invoice_no", True)} AS invoice_no,
+           {_ident_sql("stock_code", True)} AS stock_code,
+           {_text_sql("description", True)} AS description,
+           {_decimal_sql("quantity", 18, 6)} AS quantity,
+           {_timestamp_sql("invoice_timestamp")} AS invoice_timestamp,
+           {_decimal_sql("unit_price", 18, 4)} AS unit_price,
+           {_ident_sql("customer_id", False)} AS customer_id,
+           {_text_sql("country", False)} AS country
+    FROM raw
+),
+ranked AS (
+    SELECT *,
+           row_number() OVER w AS copy_no,
+           first_value(source_line_id) OVER w AS kept_line_id
+    FROM norm
+    WINDOW w AS (PARTITION BY {_BUSINESS} ORDER BY source_file, sheet_ordinal, source_row_number
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+flagged AS (
+    SELECT *,
+           coalesce(starts_with(invoice_no, 'C'), false) AS cancellation_flag,
+           coalesce(quantity < 0, false) AS return_flag,
+           (invoice_no IS NULL OR stock_code IS NULL OR invoice_timestamp IS NULL OR country IS NULL)
+               AS missing_required_flag,
+           (quantity IS NULL OR quantity <= 0 OR quantity <> floor(quantity)) AS invalid_quantity_flag,
+           (unit_price IS NULL OR unit_price <= 0) AS invalid_price_flag,
+           customer_id IS NULL AS customer_missing_flag,
+           description IS NULL AS description_missing_flag
+    FROM ranked WHERE copy_no = 1
+),
+staging AS (
+    SELECT source_line_id, source_file, source_sheet, source_row_number, invoice_no, stock_code,
+           coalesce(description, '[NO DESCRIPTION]') AS description,
+           CAST(round_even(quantity, 0) AS BIGINT) AS quantity,
+           invoice_timestamp, unit_price, customer_id, country,
+           CAST(round_even(CAST(quantity AS DECIMAL(38,6)) * CAST(unit_price AS DECIMAL(38,4)), 4) AS DECIMAL(20,4))
+               AS line_revenue,
+           cancellation_flag, return_flag, invalid_quantity_flag, invalid_price_flag, missing_required_flag,
+           customer_missing_flag, description_missing_flag,
+           CASE WHEN cancellation_flag THEN 'CANCELLATION'
+                WHEN return_flag THEN 'RETURN'
+                WHEN missing_required_flag THEN 'MISSING_REQUIRED'
+                WHEN invalid_quantity_flag THEN 'INVALID_QUANTITY'
+                WHEN invalid_price_flag THEN 'INVALID_PRICE'
+                ELSE 'SALE' END AS record_status
+    FROM flagged
+),
+sales AS (
+    SELECT *, CAST(invoice_timestamp AS DATE) AS sale_date FROM staging WHERE record_status = 'SALE'
+)
+"""
+
+RAW_LINES_SQL = CLEANING_CTES + "SELECT * FROM raw"
+
+NORMALIZED_LINES_SQL = CLEANING_CTES + f"SELECT source_line_id, {_BUSINESS} FROM norm"
+
+DEDUPE_KEEP_FIRST_SQL = CLEANING_CTES + "SELECT source_line_id, kept_line_id FROM ranked WHERE copy_no > 1"
+
+STAGING_CLEAN_SQL = CLEANING_CTES + "SELECT * FROM staging"
+
+VALID_SALES_SQL = CLEANING_CTES + "SELECT * FROM sales"
+
+CLEANING_SUMMARY_SQL = CLEANING_CTES + """
+SELECT (SELECT count(*) FROM raw) AS starting_row_count,
+       (SELECT count(*) FROM raw) - count(*) AS duplicate_rows_removed,
+       count(*) AS cleaned_staging_row_count,
+       count(*) FILTER (WHERE record_status = 'SALE') AS analytical_sales_row_count,
+       count(*) FILTER (WHERE record_status <> 'SALE') AS excluded_from_analytical_sales,
+       count(*) FILTER (WHERE description_missing_flag) AS description_values_imputed,
+       count(*) FILTER (WHERE customer_missing_flag) AS customer_ids_left_missing,
+       count(*) FILTER (WHERE cancellation_flag) AS cancellation_rows,
+       count(*) FILTER (WHERE return_flag) AS return_rows,
+       count(*) FILTER (WHERE invalid_quantity_flag) AS invalid_quantity_rows,
+       count(*) FILTER (WHERE invalid_price_flag) AS invalid_price_rows,
+       count(*) FILTER (WHERE missing_required_flag) AS missing_required_rows,
+       min(invoice_timestamp) FILTER (WHERE record_status = 'SALE') AS sales_date_min,
+       max(invoice_timestamp) FILTER (WHERE record_status = 'SALE') AS sales_date_max,
+       CAST(sum(line_revenue) FILTER (WHERE record_status = 'SALE') AS DECIMAL(38,4)) AS sales_revenue
+FROM staging
+"""
+
+STATUS_COUNTS_SQL = CLEANING_CTES + "SELECT record_status, count(*) AS row_count FROM staging GROUP BY 1 ORDER BY 1"
+
+CLEANING_AUDIT_SQL = CLEANING_CTES + """
+SELECT 'starting_row_count' AS metric, CAST((SELECT count(*) FROM raw) AS VARCHAR) AS metric_value
+UNION ALL SELECT 'duplicate_rows_removed', CAST((SELECT count(*) FROM ranked WHERE copy_no > 1) AS VARCHAR)
+UNION ALL SELECT 'cleaned_staging_row_count', CAST((SELECT count(*) FROM staging) AS VARCHAR)
+UNION ALL SELECT 'analytical_sales_row_count', CAST((SELECT count(*) FROM sales) AS VARCHAR)
+"""
+
+LINE_FATE_SQL = CLEANING_CTES + """
+SELECT r.source_line_id,
+       CASE WHEN r.copy_no > 1 THEN 'DUPLICATE' ELSE s.record_status END AS fate,
+       CASE WHEN r.copy_no > 1 THEN r.kept_line_id END AS kept_line_id
+FROM ranked AS r LEFT JOIN staging AS s ON r.source_line_id = s.source_line_id
+"""
+
+REJECTS_BY_SHEET_SQL = CLEANING_CTES + """
+SELECT source_file, source_sheet, record_status, count(*) AS row_count FROM staging GROUP BY ALL
+"""
