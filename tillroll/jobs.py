@@ -31,6 +31,16 @@ DASHBOARD_SLICERS = measures.Slicers(
     countries=("United Kingdom", "Germany", "France"),
 )
 
+# SQL statements of the dashboard jobs' results under those slicers, for
+# cross-checking in DuckDB.
+_WHERE = measures.slicer_predicate(DASHBOARD_SLICERS)
+DASHBOARD_MEASURES_SQL = measures.DASHBOARD_SLICED_SQL_TEMPLATE.replace("{where}", "TRUE")
+DASHBOARD_SLICED_SQL = measures.DASHBOARD_SLICED_SQL_TEMPLATE.replace("{where}", _WHERE)
+DASHBOARD_BY_MONTH_SQL = measures.DASHBOARD_BY_MONTH_SQL_TEMPLATE.replace("{where}", _WHERE)
+DASHBOARD_BY_COUNTRY_SQL = measures.DASHBOARD_BY_COUNTRY_SQL_TEMPLATE.replace("{where}", _WHERE)
+DASHBOARD_TOP_PRODUCTS_SQL = measures.DASHBOARD_TOP_PRODUCTS_SQL_TEMPLATE.replace("{where}", _WHERE)
+DASHBOARD_TOP_CUSTOMERS_SQL = measures.DASHBOARD_TOP_CUSTOMERS_SQL_TEMPLATE.replace("{where}", _WHERE)
+
 
 # ---- shared stages -----------------------------------------------------------
 

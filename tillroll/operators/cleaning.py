@@ -255,12 +255,12 @@ def _text_sql(col: str, upper: bool) -> str:
     return f"upper({inner})" if upper else inner
 
 
-def _decimal_sql(col: str, precision: int, scale: int) -> str:
+def decimal_sql(col: str, precision: int, scale: int) -> str:
     t = f"trim({col}, '{_WS}')"
     return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST({t} AS DECIMAL({precision},{scale})) END"
 
 
-def _timestamp_sql(col: str) -> str:
+def timestamp_sql(col: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
         f"THEN try_strptime({col}, '%Y-%m-%d %H:%M:%S') "
@@ -291,9 +291,9 @@ norm AS (
            {_ident_sql("invoice_no", True)} AS invoice_no,
            {_ident_sql("stock_code", True)} AS stock_code,
            {_text_sql("description", True)} AS description,
-           {_decimal_sql("quantity", 18, 6)} AS quantity,
-           {_timestamp_sql("invoice_timestamp")} AS invoice_timestamp,
-           {_decimal_sql("unit_price", 18, 4)} AS unit_price,
+           {decimal_sql("quantity", 18, 6)} AS quantity,
+           {timestamp_sql("invoice_timestamp")} AS invoice_timestamp,
+           {decimal_sql("unit_price", 18, 4)} AS unit_price,
            {_ident_sql("customer_id", False)} AS customer_id,
            {_text_sql("country", False)} AS country
     FROM raw

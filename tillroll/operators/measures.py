@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_key, month_start
 from tillroll.functions.rounding import ratio
-from tillroll.operators.star import UNKNOWN_CUSTOMER_KEY, Star
+from tillroll.operators.star import STAR_CTES, UNKNOWN_CUSTOMER_KEY, Star
 
 MEASURE_COLUMNS = [
     "total_revenue",
@@ -148,3 +148,73 @@ def dashboard_top_customers(star: Star, slicers: Slicers = Slicers(), n: int = 1
 def _rank_window(tie: str):
     # Runs over the at most n rows kept by the limit.
     return Window.orderBy(F.desc("revenue"), tie)
+
+
+# ---- SQL statements of the same results, for cross-checking in DuckDB ----------
+#
+# Templates over the star; ``{where}`` receives the slicer predicate on
+# ``fact`` joined to ``dim_location`` (``TRUE`` for no slicers).
+
+
+def slicer_predicate(slicers: Slicers) -> str:
+    """SQL predicate equivalent to :func:`sliced_fact`'s filters."""
+    parts = []
+    if slicers.date_from is not None:
+        parts.append(f"f.date_key >= {slicers.date_from:%Y%m%d}")
+    if slicers.date_to is not None:
+        parts.append(f"f.date_key <= {slicers.date_to:%Y%m%d}")
+    if slicers.countries is not None:
+        names = ", ".join("'" + c.replace("'", "''") + "'" for c in slicers.countries)
+        parts.append(f"l.country IN ({names})")
+    return " AND ".join(parts) or "TRUE"
+
+
+_SCOPE = """,
+scope AS (
+    SELECT f.*, l.country, CAST(date_trunc('month', CAST(f.invoice_timestamp AS DATE)) AS DATE) AS month_start
+    FROM fact AS f JOIN dim_location AS l USING (location_key) WHERE {where}
+)
+"""
+
+
+def _measures_sql(by: list[str]) -> str:
+    keys = ", ".join(by)
+    group = f"GROUP BY {keys}" if by else ""
+    sel = f"{keys}, " if by else ""
+    join = f"LEFT JOIN cust USING ({keys})" if by else "CROSS JOIN cust"
+    return f""",
+cust AS (
+    SELECT {sel}count(*) AS identified_customers, count(*) FILTER (WHERE n > 1) AS repeat_customers
+    FROM (SELECT {sel}customer_key, count(DISTINCT invoice_no) AS n FROM scope WHERE customer_key <> 0
+          GROUP BY {sel}customer_key)
+    {group}
+),
+tot AS (
+    SELECT {sel}CAST(sum(revenue) AS DECIMAL(38,4)) AS total_revenue, count(DISTINCT invoice_no) AS total_orders,
+           CAST(sum(quantity) AS BIGINT) AS units_sold
+    FROM scope {group}
+)
+SELECT {sel}total_revenue, total_orders, units_sold,
+       CAST(total_revenue AS DOUBLE) / nullif(total_orders, 0) AS average_order_value,
+       coalesce(identified_customers, 0) AS identified_customers, coalesce(repeat_customers, 0) AS repeat_customers,
+       CAST(repeat_customers AS DOUBLE) / nullif(identified_customers, 0) AS repeat_customer_rate
+FROM tot {join}
+"""
+
+
+DASHBOARD_SLICED_SQL_TEMPLATE = STAR_CTES + _SCOPE + _measures_sql([])
+DASHBOARD_BY_MONTH_SQL_TEMPLATE = STAR_CTES + _SCOPE + _measures_sql(["month_start"])
+DASHBOARD_BY_COUNTRY_SQL_TEMPLATE = STAR_CTES + _SCOPE + _measures_sql(["country"])
+DASHBOARD_TOP_PRODUCTS_SQL_TEMPLATE = STAR_CTES + _SCOPE + """
+SELECT p.stock_code, p.product_description, CAST(r.revenue AS DECIMAL(38,4)) AS revenue,
+       CAST(row_number() OVER (ORDER BY r.revenue DESC, p.stock_code) AS INTEGER) AS rank_no
+FROM (SELECT product_key, sum(revenue) AS revenue FROM scope GROUP BY 1) AS r JOIN dim_product AS p USING (product_key)
+ORDER BY rank_no LIMIT 10
+"""
+DASHBOARD_TOP_CUSTOMERS_SQL_TEMPLATE = STAR_CTES + _SCOPE + """
+SELECT c.customer_id, CAST(r.revenue AS DECIMAL(38,4)) AS revenue,
+       CAST(row_number() OVER (ORDER BY r.revenue DESC, c.customer_id) AS INTEGER) AS rank_no
+FROM (SELECT customer_key, sum(revenue) AS revenue FROM scope WHERE customer_key <> 0 GROUP BY 1) AS r
+JOIN dim_customer AS c USING (customer_key)
+ORDER BY rank_no LIMIT 10
+"""

@@ -60,3 +60,19 @@ def raw_lines(invoice_lines: DataFrame, sheet_headers: DataFrame) -> DataFrame:
         "source_row_number",
         *[F.col(src).alias(dst) for src, dst in LEDGER_COLUMNS.items()],
     )
+
+
+# SQL statement of the same result, for cross-checking in DuckDB.
+SCHEMA_CONTRACT_SQL = """
+SELECT source_file, source_sheet, missing, extra, len(missing) = 0 AND len(extra) = 0 AS accepted
+FROM (
+    SELECT source_file, source_sheet,
+           list_sort(list_distinct(list_filter(req, lambda x: NOT list_contains(header, x)))) AS missing,
+           list_sort(list_distinct(list_filter(header, lambda x: NOT list_contains(req, x)))) AS extra
+    FROM (
+        SELECT DISTINCT ON (source_file, source_sheet) source_file, source_sheet, header,
+               ['Invoice', 'StockCode', 'Description', 'Quantity', 'InvoiceDate', 'Price', 'Customer ID', 'Country'] AS req
+        FROM sheet_headers
+    )
+)
+"""
