@@ -21,6 +21,7 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 _SPACES = " " * len(WHITESPACE)
+_OTHER_SPACE = [ch for ch in WHITESPACE if ch != " "]
 
 
 def _col(c: Column | str) -> Column:
@@ -28,8 +29,14 @@ def _col(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove white space at both ends, Unicode spaces included."""
-    return F.btrim(_col(c), F.lit(WHITESPACE))
+    """Remove white space at both ends, Unicode spaces included.
+
+    Plain spaces are trimmed first (cheap); the full white-space set is
+    only searched when an end character is still white space."""
+    spaced = F.btrim(_col(c), F.lit(" "))
+    ends = [F.substring(spaced, 1, 1), F.substring(spaced, -1, 1)]
+    exotic = ends[0].isin(*_OTHER_SPACE) | ends[1].isin(*_OTHER_SPACE)
+    return F.when(exotic, F.btrim(spaced, F.lit(WHITESPACE))).otherwise(spaced)
 
 
 def empty_to_null(c: Column) -> Column:
