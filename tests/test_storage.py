@@ -82,16 +82,16 @@ def test_restarted_build_equals_uninterrupted_build(spark, small_folder):
     resumed = build.full_build(spark, small_folder, twice).collect()
     assert resumed == whole
     run = build.default_run_id(small_folder)
-    a = model_store.read_table(spark, f"{once}/runs/{run}/model", "fact_sales")
-    b = model_store.read_table(spark, f"{twice}/runs/{run}/model", "fact_sales")
+    a = model_store.read_table(spark, build.latest_model_root(spark, once, run), "fact_sales")
+    b = model_store.read_table(spark, build.latest_model_root(spark, twice, run), "fact_sales")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
 def test_integrity_of_a_build(spark, small_folder):
     out = new_folder(spark, "build")
     summary = build.full_build(spark, small_folder, out).first()
-    report = {r.check_name: r.status for r in integrity.artifact_integrity(
-        spark, f"{out}/runs/{build.default_run_id(small_folder)}").collect()}
+    run_root = build.Run.of(spark, out, build.default_run_id(small_folder)).root
+    report = {r.check_name: r.status for r in integrity.artifact_integrity(spark, run_root).collect()}
     assert report["raw_to_staging_counts"] == "PASS"
     assert report["staging_to_fact_counts"] == "PASS"
     assert report["model_exists"] == "PASS"

@@ -227,7 +227,14 @@ def top_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def business_findings(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.business_findings(star(spark, folder))
+    """Writes the eight KPIs and the findings side by side and returns the
+    findings as read back."""
+    s = star(spark, folder)
+    out = new_folder(spark, "findings")
+    analyses.kpi_rows(analyses.core_kpis(s)).coalesce(1).write.json(f"{out}/kpis")
+    findings = analyses.business_findings(s)
+    findings.coalesce(1).write.option("ignoreNullFields", "false").json(f"{out}/findings")
+    return spark.read.schema(findings.schema).json(f"{out}/findings")
 
 
 def invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,7 +299,12 @@ def model_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_summary(model_checks(spark, folder))
+    """Writes the check report first, then summarizes it (the build stops on
+    FAILED; here the summary is returned)."""
+    report = model_checks(spark, folder)
+    path = new_folder(spark, "model-checks")
+    report.coalesce(1).write.json(path)
+    return checks.check_summary(spark.read.schema(report.schema).json(path))
 
 
 def table_constraints(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,7 +372,9 @@ def reanalysis_run(spark: SparkSession, folder: str) -> DataFrame:
     out = new_folder(spark, "build")
     build.full_build(spark, folder, out)
     model_root = build.latest_model_root(spark, out, build.default_run_id(folder))
-    return reanalysis.reanalysis_run(spark, model_root, new_folder(spark, "reanalysis"))
+    return reanalysis.reanalysis_run(
+        spark, model_root, new_folder(spark, "reanalysis"), raise_on_failed_checks=False
+    )
 
 
 def analysis_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,4 +386,4 @@ def analysis_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def artifact_integrity(spark: SparkSession, folder: str) -> DataFrame:
     out = new_folder(spark, "build")
     build.full_build(spark, folder, out)
-    return integrity.artifact_integrity(spark, f"{out}/runs/{build.default_run_id(folder)}")
+    return integrity.artifact_integrity(spark, build.Run.of(spark, out, build.default_run_id(folder)).root)

@@ -14,11 +14,12 @@ Stages, in order, each writing its output under the run folder
 9. export the five star tables as CSV with a count manifest;
 10. write the run summary, last.
 
-Every stage is committed by Spark's writer (a ``_SUCCESS`` marker) and a
-stage marker.  Started again with the same ``run_id`` after a stop, the build
-reads finished stages back and redoes the rest, overwriting whatever a stopped
-stage left behind.  A run counts as published only once its summary exists,
-so readers never see a half-written run.
+Every stage is committed by Spark's writer (a ``_SUCCESS`` marker) and then
+by a stage marker.  Started again with the same ``run_id`` after a stop, the
+build reads finished stages back from the attempt that finished them and
+redoes the rest in a new attempt folder; what a stopped stage left behind is
+ignored, never overwritten.  A run counts as published only once its summary
+exists, so readers never see a half-written run.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import analyses, checks, cleaning, profiling, reconcile
 from tillroll.operators import star as star_ops
 from tillroll.schemas import STAR_TABLES
-from tillroll.session import path_exists, write_done
+from tillroll.session import child_names, new_version_id, write_done
 from tillroll.sources import contract, fingerprint, ledger, model_store
 from tillroll.sources.csv_io import write_csv
 
@@ -82,45 +83,68 @@ def default_run_id(folder: str) -> str:
 
 
 class Run:
-    """Folder layout and stage bookkeeping of one build run."""
+    """Folder layout and stage bookkeeping of one build run.
 
-    def __init__(self, spark: SparkSession, out: str, run_id: str, stop_after: str | None = None):
+    Each attempt writes into its own folder ``attempts/<attempt>``; a stage is
+    finished once its marker ``stages/<stage>@<attempt>`` exists, and later
+    attempts read that stage's outputs from the attempt that finished it.
+    Nothing is overwritten or deleted; the summary ``summary@<attempt>`` is
+    written last and publishes the run."""
+
+    def __init__(self, spark: SparkSession, root: str, stop_after: str | None = None):
         self.spark = spark
-        self.root = f"{out.rstrip('/')}/runs/{run_id}"
+        self.root = root.rstrip("/")
         self.stop_after = stop_after
+        self.attempt = new_version_id()
+        self.finished: dict[str, str] = {}
+        for name in child_names(spark, f"{self.root}/stages"):
+            stage, _, attempt = name.partition("@")
+            if attempt and stage not in self.finished and write_done(spark, f"{self.root}/stages/{name}"):
+                self.finished[stage] = attempt
+
+    @classmethod
+    def of(cls, spark: SparkSession, out: str, run_id: str, stop_after: str | None = None) -> "Run":
+        return cls(spark, f"{out.rstrip('/')}/runs/{run_id}", stop_after)
 
-    def path(self, *parts: str) -> str:
-        return "/".join([self.root, *parts])
+    def path(self, stage: str, *parts: str) -> str:
+        attempt = self.finished.get(stage, self.attempt)
+        return "/".join([self.root, "attempts", attempt, *parts])
 
     def done(self, stage: str) -> bool:
-        return write_done(self.spark, self.path("_stages", stage))
+        return stage in self.finished
 
     def mark(self, stage: str) -> None:
-        self.spark.range(1).write.mode("overwrite").json(self.path("_stages", stage))
+        self.spark.range(1).write.json(f"{self.root}/stages/{stage}@{self.attempt}")
+        self.finished[stage] = self.attempt
         if self.stop_after == stage:
             raise BuildInterrupted(f"stopped after stage {stage}")
 
-    def json(self, name: str, df: DataFrame) -> DataFrame:
-        path = self.path("reports", name)
-        df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    def json(self, stage: str, name: str, df: DataFrame) -> DataFrame:
+        path = self.path(stage, "reports", name)
+        df.coalesce(1).write.option("ignoreNullFields", "false").json(path)
         return self.spark.read.schema(df.schema).json(path)
 
-    def report(self, name: str, schema: str | None = None) -> DataFrame:
+    def report(self, stage: str, name: str, schema: str | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.json(self.path("reports", name))
+        return reader.json(self.path(stage, "reports", name))
 
-    def parquet(self, name: str, df: DataFrame) -> DataFrame:
-        path = self.path("work", name)
-        df.write.mode("overwrite").parquet(path)
+    def parquet(self, stage: str, name: str, df: DataFrame) -> DataFrame:
+        path = self.path(stage, "work", name)
+        df.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    def summary_path(self) -> str | None:
+        names = [n for n in child_names(self.spark, self.root) if n.startswith("summary@")]
+        done = [n for n in names if write_done(self.spark, f"{self.root}/{n}")]
+        return f"{self.root}/{done[0]}" if done else None
+
 
 def published(spark: SparkSession, out: str, run_id: str) -> bool:
-    return write_done(spark, f"{out.rstrip('/')}/runs/{run_id}/_summary")
+    return Run.of(spark, out, run_id).summary_path() is not None
 
 
 def read_summary(spark: SparkSession, out: str, run_id: str) -> DataFrame:
-    return spark.read.schema(SUMMARY_SCHEMA).json(f"{out.rstrip('/')}/runs/{run_id}/_summary")
+    return spark.read.schema(SUMMARY_SCHEMA).json(Run.of(spark, out, run_id).summary_path())
 
 
 def _summary(spark: SparkSession, **values) -> DataFrame:
@@ -135,7 +159,7 @@ def full_build(spark: SparkSession, folder: str, out: str, options: BuildOptions
     run_id = opts.run_id or default_run_id(folder)
     if published(spark, out, run_id):
         return read_summary(spark, out, run_id)
-    run = Run(spark, out, run_id, opts.stop_after)
+    run = Run.of(spark, out, run_id, opts.stop_after)
     counts: dict[str, int | None] = {}
 
     def finish(status: str, analyses_written: int = 0, exports_written: int = 0) -> DataFrame:
@@ -150,23 +174,25 @@ def full_build(spark: SparkSession, folder: str, out: str, options: BuildOptions
             analyses_written=analyses_written,
             exports_written=exports_written,
         )
-        summary.coalesce(1).write.mode("overwrite").json(run.path("_summary"))
+        summary.coalesce(1).write.json(f"{run.root}/summary@{run.attempt}")
         return read_summary(spark, out, run_id)
 
     # 1. Fingerprints.
     if not run.done("fingerprint"):
         report = fingerprint.source_fingerprint(ledger.workbook_files(spark, folder), opts.expected_digests)
-        run.json("fingerprint", report)
+        run.json("fingerprint", "fingerprint", report)
         run.mark("fingerprint")
-    bad = run.report("fingerprint").where(F.col("status").isin(list(fingerprint.BAD_STATUSES))).limit(1).count()
-    if bad:
+    bad_files = run.report("fingerprint", "fingerprint").where(
+        F.col("status").isin(list(fingerprint.BAD_STATUSES))
+    )
+    if bad_files.limit(1).count():
         return finish("FAILED")
 
     # 2-4. Header contract, profile, staging.
     lines, headers = ledger.invoice_lines(spark, folder), ledger.sheet_headers(spark, folder)
     raw = contract.raw_lines(lines, headers)
     if not run.done("ingest"):
-        run.json("schema_contract", contract.schema_contract(headers))
+        run.json("ingest", "schema_contract", contract.schema_contract(headers))
         run.mark("ingest")
     if not run.done("profile"):
         sheets = contract.schema_contract(headers).where("accepted")
@@ -180,43 +206,45 @@ def full_build(spark: SparkSession, folder: str, out: str, options: BuildOptions
             "profile_cancellations": profiling.profile_cancellations(raw),
             "profile_source": profiling.profile_source(raw, sheets),
         }.items():
-            run.json(name, df)
+            run.json("profile", name, df)
         run.mark("profile")
     if not run.done("clean"):
-        staged = run.parquet("staging", cleaning.staging_clean(raw))
-        run.json("cleaning_summary", cleaning.cleaning_summary(raw, staged))
-        run.json("status_counts", cleaning.status_counts(staged))
-        write_csv(staged, run.path("staging_csv"), compression="gzip")
-        write_csv(staged.where(F.col("record_status") != cleaning.SALE), run.path("rejects_csv"), compression="gzip")
+        staged = run.parquet("clean", "staging", cleaning.staging_clean(raw))
+        run.json("clean", "cleaning_summary", cleaning.cleaning_summary(raw, staged))
+        run.json("clean", "status_counts", cleaning.status_counts(staged))
+        write_csv(staged, run.path("clean", "staging_csv"), compression="gzip")
+        rejects = staged.where(F.col("record_status") != cleaning.SALE)
+        write_csv(rejects, run.path("clean", "rejects_csv"), compression="gzip")
         run.mark("clean")
-    staged = spark.read.parquet(run.path("work", "staging"))
-    summary = run.report("cleaning_summary", CLEANING_SUMMARY_SCHEMA)
+    staged = spark.read.parquet(run.path("clean", "work", "staging"))
+    summary = run.report("clean", "cleaning_summary", CLEANING_SUMMARY_SCHEMA)
     audit = cleaning.cleaning_audit(summary)
-    row = summary.select("starting_row_count", "cleaned_staging_row_count", "analytical_sales_row_count").first()
+    row = summary.select("starting_row_count", "cleaned_staging_row_count").first()
     counts["source_rows"] = row["starting_row_count"]
     counts["staging_rows"] = row["cleaned_staging_row_count"]
 
     # 5. Star and model load behind the constraint gate.
-    model_root = run.path("model")
     if not run.done("load"):
         star = star_ops.build_star(cleaning.valid_sales(staged))
         tables = {"pipeline_audit": audit, "staging_clean": staged, **star.tables()}
         try:
-            run.json("load_model", model_store.load_model(tables, model_root))
+            run.json("load", "load_model", model_store.load_model(tables, run.path("load", "model")))
         except checks.ModelGateError:
             return finish("FAILED")
         run.mark("load")
+    model_root = run.path("load", "model")
     model = model_store.read_model(spark, model_root)
     stored_star = model_store.star_of(model)
-    counts["fact_rows"] = run.report("load_model").where("table_name = 'fact_sales'").first()["row_count"]
+    counts["fact_rows"] = run.report("load", "load_model").where("table_name = 'fact_sales'").first()["row_count"]
 
     # 6. Model checks on the stored model.
     if not run.done("checks"):
-        report = checks.model_checks(model["pipeline_audit"], model["staging_clean"], stored_star)
-        run.json("model_checks", report)
-        run.json("check_summary", checks.check_summary(run.report("model_checks")))
+        report = run.json(
+            "checks", "model_checks", checks.model_checks(model["pipeline_audit"], model["staging_clean"], stored_star)
+        )
+        run.json("checks", "check_summary", checks.check_summary(report))
         run.mark("checks")
-    check_row = run.report("check_summary").first()
+    check_row = run.report("checks", "check_summary").first()
     counts["checks_passed"] = check_row["checks_passed"]
     counts["checks_failed"] = check_row["checks_failed"]
     if check_row["checks_failed"]:
@@ -224,22 +252,22 @@ def full_build(spark: SparkSession, folder: str, out: str, options: BuildOptions
 
     # 7. Analyses, KPIs and findings.
     if not run.done("analyses"):
-        write_analyses(spark, stored_star, run.path("analyses"), opts.extra_analyses, model_root)
-        run.json("kpis", analyses.kpi_rows(analyses.core_kpis(stored_star)))
-        run.json("business_findings", analyses.business_findings(stored_star, opts.country))
+        write_analyses(spark, stored_star, run.path("analyses", "analyses"), opts.extra_analyses, model_root)
+        run.json("analyses", "kpis", analyses.kpi_rows(analyses.core_kpis(stored_star)))
+        run.json("analyses", "business_findings", analyses.business_findings(stored_star, opts.country))
         run.mark("analyses")
 
     # 8. Baseline reconciliation.
     if not run.done("reconcile"):
         rec = reconcile.baseline_reconciliation(summary, stored_star, opts.expected_metrics, opts.country)
-        run.json("baseline_reconciliation", rec)
+        run.json("reconcile", "baseline_reconciliation", rec)
         run.mark("reconcile")
-    if run.report("baseline_reconciliation").where("status = 'FAIL'").limit(1).count():
+    if run.report("reconcile", "baseline_reconciliation").where("status = 'FAIL'").limit(1).count():
         return finish("FAILED", analyses_written=len(ANALYSES))
 
     # 9. Export.
     if not run.done("export"):
-        model_store.star_export(spark, model_root, run.path("exports"))
+        model_store.star_export(spark, model_root, run.path("export", "exports"))
         run.mark("export")
     return finish("PASSED", analyses_written=len(ANALYSES), exports_written=len(STAR_TABLES))
 
@@ -272,12 +300,12 @@ def write_analyses(
         n = spark.read.option("header", "true").csv(path).count()
         rows.append((name, n))
     manifest = spark.createDataFrame(rows, "analysis_name string, row_count bigint")
-    manifest.coalesce(1).write.mode("overwrite").json(f"{out.rstrip('/')}/_manifest")
+    manifest.coalesce(1).write.json(f"{out.rstrip('/')}/_manifest")
     return spark.read.schema("analysis_name string, row_count bigint").json(f"{out.rstrip('/')}/_manifest")
 
 
 def latest_model_root(spark: SparkSession, out: str, run_id: str) -> str:
-    root = f"{out.rstrip('/')}/runs/{run_id}/model"
-    if not path_exists(spark, root):
-        raise FileNotFoundError(f"no stored model under {root}")
-    return root
+    run = Run.of(spark, out, run_id)
+    if not run.done("load"):
+        raise FileNotFoundError(f"no stored model in run {run.root}")
+    return run.path("load", "model")

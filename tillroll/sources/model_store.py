@@ -4,6 +4,11 @@ Tables are written by name with their declared types as Parquet folders.  A
 constraint gate runs before anything is written, so a model with a broken
 key or a null in a required column is never stored.  Counts are taken from
 the stored copies, read back, not from the plans that produced them.
+
+A model folder holds numbered loads, ``<root>/loads/<load id>/<table>``.  A
+load replaces the whole model by adding a newer load and committing it with a
+marker written after all seven tables; readers open the newest committed load.
+Nothing is deleted, and a reader never sees a half-written model.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.checks import ModelGateError, table_constraints
 from tillroll.schemas import MODEL_TABLES, STAR_TABLES, cast_to, schema_of
+from tillroll.session import child_names, new_version_id, write_done
 from tillroll.sources.csv_io import read_csv, write_csv
 from tillroll.operators.star import Star
 
@@ -23,8 +29,17 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
+def current_load(spark: SparkSession, root: str) -> str:
+    """Folder of the newest committed load under the model folder ``root``."""
+    base = f"{root.rstrip('/')}/loads"
+    committed = [n for n in child_names(spark, base) if write_done(spark, f"{base}/{n}/_committed")]
+    if not committed:
+        raise FileNotFoundError(f"no committed model under {root}")
+    return f"{base}/{committed[-1]}"
+
+
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return spark.read.schema(schema_of(table)).parquet(table_path(root, table))
+    return spark.read.schema(schema_of(table)).parquet(table_path(current_load(spark, root), table))
 
 
 def read_model(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -58,9 +73,11 @@ def load_model(tables: dict[str, DataFrame], root: str) -> DataFrame:
     ``root``; returns each stored table's row count, read back."""
     typed = {t: cast_to(tables[t], t) for t in MODEL_TABLES}
     require_constraints(table_constraints(typed))
-    for t in MODEL_TABLES:
-        typed[t].write.mode("overwrite").parquet(table_path(root, t))
     spark = next(iter(typed.values())).sparkSession
+    load = f"{root.rstrip('/')}/loads/{new_version_id()}"
+    for t in MODEL_TABLES:
+        typed[t].write.parquet(table_path(load, t))
+    spark.range(1).write.json(f"{load}/_committed")
     return count_rows(spark, root, MODEL_TABLES)
 
 
@@ -70,8 +87,9 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def star_export(spark: SparkSession, model_root: str, out: str) -> DataFrame:
-    """Each star table as a headed CSV folder; the count manifest (rows
-    written, counted by reading the CSV back) is written last."""
+    """Each star table as a headed CSV folder under the new folder ``out``;
+    the count manifest (rows written, counted by reading the CSV back) is
+    written last."""
     counts = []
     for t in STAR_TABLES:
         path = table_path(out, t)
@@ -82,5 +100,5 @@ def star_export(spark: SparkSession, model_root: str, out: str) -> DataFrame:
             .select(F.lit(t).alias("table_name"), "row_count")
         )
     manifest = reduce(lambda a, b: a.unionByName(b), counts)
-    manifest.coalesce(1).write.mode("overwrite").json(f"{out.rstrip('/')}/_manifest")
+    manifest.coalesce(1).write.json(f"{out.rstrip('/')}/_manifest")
     return spark.read.schema("table_name string, row_count bigint").json(f"{out.rstrip('/')}/_manifest")
