@@ -10,10 +10,10 @@ zone and impossible dates (30 February) become null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import strip
+from tillroll.functions.text import strip, strip_columns
 
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
@@ -70,3 +70,12 @@ def parse_timestamp(c: Column | str) -> Column:
         .when(value.rlike(_US), us)
         .cast("timestamp_ntz")
     )
+
+
+def parse_decimal_columns(df: DataFrame, cols: dict[str, tuple[int, int]]) -> DataFrame:
+    """:func:`parse_decimal` for each column of ``cols`` (name -> (precision,
+    scale)), stripping in its own projections first."""
+    df = strip_columns(df, list(cols))
+    return df.withColumns(
+        {c: F.when(F.col(c).rlike(PLAIN_DECIMAL), F.col(c).try_cast(f"decimal({p},{s})")) for c, (p, s) in cols.items()}
+    )

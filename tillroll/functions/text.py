@@ -9,7 +9,7 @@ expression, which is several times slower on long text).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters treated as white space, in code-point order: the Unicode white
@@ -73,3 +73,55 @@ def profile_value(c: Column | str, uppercase: bool = False) -> Column:
     ``.0`` suffixes and empty strings survive."""
     value = strip(c)
     return F.upper(value) if uppercase else value
+
+
+# ---- step-wise forms over named columns -----------------------------------------
+#
+# Each step is one projection that refers to the previous step's columns by
+# name, so no sub-expression is copied into a large expression tree (Spark
+# keeps steps apart when merging them would repeat expensive work).
+
+
+def strip_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """:func:`strip` applied to ``cols`` in two projections."""
+    df = df.withColumns({c: F.btrim(F.col(c), F.lit(" ")) for c in cols})
+
+    def finish(c: str) -> Column:
+        x = F.col(c)
+        exotic = F.substring(x, 1, 1).isin(*_OTHER_SPACE) | F.substring(x, -1, 1).isin(*_OTHER_SPACE)
+        return F.when(exotic, F.btrim(x, F.lit(WHITESPACE))).otherwise(x)
+
+    return df.withColumns({c: finish(c) for c in cols})
+
+
+def normalize_identifier_columns(df: DataFrame, cols: dict[str, bool]) -> DataFrame:
+    """:func:`normalize_identifier` for each column of ``cols`` (name ->
+    upper-case?), as a sequence of small projections."""
+    names = list(cols)
+    df = strip_columns(df, names)
+
+    def drop_suffix(c: str) -> Column:
+        x = F.col(c)
+        return F.when(x.endswith("0") & x.contains("."), F.regexp_replace(x, r"\.0+$", "")).otherwise(x)
+
+    df = df.withColumns({c: drop_suffix(c) for c in names})
+    return df.withColumns(
+        {c: (F.upper(F.nullif(F.col(c), F.lit(""))) if up else F.nullif(F.col(c), F.lit(""))) for c, up in cols.items()}
+    )
+
+
+def normalize_text_columns(df: DataFrame, cols: dict[str, bool]) -> DataFrame:
+    """:func:`normalize_text` for each column of ``cols`` (name ->
+    upper-case?), as a sequence of small projections."""
+    names = list(cols)
+    df = df.withColumns({c: F.translate(F.col(c), WHITESPACE, _SPACES) for c in names})
+    df = df.withColumns(
+        {
+            c: F.when(F.instr(F.col(c), "  ") > 0, F.regexp_replace(F.col(c), " {2,}", " ")).otherwise(F.col(c))
+            for c in names
+        }
+    )
+    df = df.withColumns({c: F.btrim(F.col(c), F.lit(" ")) for c in names})
+    return df.withColumns(
+        {c: (F.upper(F.nullif(F.col(c), F.lit(""))) if up else F.nullif(F.col(c), F.lit(""))) for c, up in cols.items()}
+    )

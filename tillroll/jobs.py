@@ -54,7 +54,10 @@ def staging(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star(spark: SparkSession, folder: str) -> star_ops.Star:
-    return star_ops.build_star(cleaning.valid_sales(staging(spark, folder)))
+    """The star schema, built from staging stored once: filtering stored
+    staging for SALE lines reads only what it needs, instead of pushing the
+    status test down into the cleaning plan."""
+    return star_ops.build_star(cleaning.valid_sales(materialize(staging(spark, folder), "staging")))
 
 
 # ---- sources -------------------------------------------------------------------

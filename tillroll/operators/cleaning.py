@@ -18,8 +18,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.parse import parse_decimal, parse_timestamp
-from tillroll.functions.text import WHITESPACE, normalize_identifier, normalize_text
+from tillroll.functions.parse import parse_decimal_columns, parse_timestamp
+from tillroll.functions.text import WHITESPACE, normalize_identifier_columns, normalize_text_columns
 from tillroll.sources.ledger import BUSINESS_COLUMNS
 
 NO_DESCRIPTION = "[NO DESCRIPTION]"
@@ -65,19 +65,12 @@ NORMALIZED_COLUMNS = ["source_line_id"] + BUSINESS_COLUMNS
 
 
 def normalize(raw: DataFrame) -> DataFrame:
-    """Tidy and type the eight business columns, keeping lineage."""
-    return raw.withColumns(
-        {
-            "invoice_no": normalize_identifier("invoice_no"),
-            "stock_code": normalize_identifier("stock_code"),
-            "description": normalize_text("description", uppercase=True),
-            "quantity": parse_decimal("quantity", 18, 6),
-            "invoice_timestamp": parse_timestamp("invoice_timestamp"),
-            "unit_price": parse_decimal("unit_price", 18, 4),
-            "customer_id": normalize_identifier("customer_id", uppercase=False),
-            "country": normalize_text("country"),
-        }
-    )
+    """Tidy and type the eight business columns, keeping lineage.  Built as
+    short projections over named columns so every value is tidied once."""
+    df = normalize_identifier_columns(raw, {"invoice_no": True, "stock_code": True, "customer_id": False})
+    df = normalize_text_columns(df, {"description": True, "country": False})
+    df = parse_decimal_columns(df, {"quantity": (18, 6), "unit_price": (18, 4)})
+    return df.withColumn("invoice_timestamp", parse_timestamp("invoice_timestamp"))
 
 
 def normalized_lines(raw: DataFrame) -> DataFrame:

@@ -41,12 +41,16 @@ def _sample_bounds(values: DataFrame, col: str, n: int, per_bucket: int) -> list
     return sorted(picks)
 
 
-def dense_keys(values: DataFrame, col: str, key: str, per_bucket: int = KEYS_PER_BUCKET) -> DataFrame:
+def dense_keys(
+    values: DataFrame, col: str, key: str, per_bucket: int = KEYS_PER_BUCKET, n: int | None = None
+) -> DataFrame:
     """Add ``key`` = 1..N to ``values`` (one row per distinct non-null
-    ``col``) in ascending order of ``col``.  ``values``
-    should be cheap and deterministic to recompute (an aggregate of a stored
-    table): it is counted, sampled for bucket boundaries and numbered."""
-    n = values.count()
+    ``col``) in ascending order of ``col``.  ``values`` should be cheap and
+    deterministic to recompute (an aggregate of a stored table): it is
+    counted (unless its row count ``n`` is given), sampled for bucket
+    boundaries when it needs more than one bucket, and numbered."""
+    if n is None:
+        n = values.count()
     bounds = _sample_bounds(values, col, n, per_bucket)
     numbered = values.withColumn("_bucket", _bucket_expr(col, bounds)).withColumn(
         "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(col))
@@ -99,16 +103,17 @@ def lookup_many_to_one(
     default: int | None = None,
     spread_by: str | None = None,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    dim_rows: int | None = None,
 ) -> DataFrame:
     """Left lookup of ``value`` by ``natural``; a repeated natural key in the
     dimension fails the job, and unmatched rows get ``default``.
 
-    A dimension of at most ``max_broadcast_rows`` rows (counted first) is
-    broadcast.  Otherwise both sides shuffle on the key; fact rows whose key is
+    A dimension of at most ``max_broadcast_rows`` rows (``dim_rows``, or
+    counted first) is broadcast.  Otherwise both sides shuffle on the key; fact rows whose key is
     null cannot match, so they are spread over partitions by ``spread_by``
     instead of landing together in the partition of the null key."""
     checked = unique_dimension(dim, natural, value)
-    small = dim.count() <= max_broadcast_rows
+    small = (dim.count() if dim_rows is None else dim_rows) <= max_broadcast_rows
     fill = F.coalesce(F.col(value), F.lit(default)) if default is not None else F.col(value)
     if small:
         joined = fact.join(F.broadcast(checked), natural, "left")
