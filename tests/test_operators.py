@@ -95,3 +95,18 @@ def test_lines_and_revenue_are_conserved(spark, small_folder):
     fact_total = star.fact_sales.agg(F.sum("revenue")).first()[0]
     sale_total = cleaning.valid_sales(staging).agg(F.sum("line_revenue")).first()[0]
     assert fact_total == sale_total
+
+
+def test_fused_profile_row_matches_separate_profiles(spark, small_folder):
+    from tillroll.operators import profiling
+
+    raw = jobs.raw(spark, small_folder)
+    row = profiling.raw_profile_row(raw)
+    pairs = [
+        (profiling.profile_missing_from(row), profiling.profile_missing(raw)),
+        (profiling.profile_coverage_from(row), profiling.profile_coverage(raw)),
+        (profiling.profile_value_quality_from(row), profiling.profile_value_quality(raw)),
+        (profiling.profile_cancellations_from(row), profiling.profile_cancellations(raw)),
+    ]
+    for fused, separate in pairs:
+        assert sorted(map(tuple, fused.collect())) == sorted(map(tuple, separate.collect()))

@@ -196,14 +196,16 @@ def full_build(spark: SparkSession, folder: str, out: str, options: BuildOptions
         run.mark("ingest")
     if not run.done("profile"):
         sheets = contract.schema_contract(headers).where("accepted")
+        # The single-row profiles share one pass over the raw lines.
+        row = run.parquet("profile", "raw_profile_row", profiling.raw_profile_row(raw))
         for name, df in {
-            "profile_missing": profiling.profile_missing(raw),
+            "profile_missing": profiling.profile_missing_from(row),
             "profile_sheets": profiling.profile_sheets(lines, headers),
-            "profile_coverage": profiling.profile_coverage(raw),
+            "profile_coverage": profiling.profile_coverage_from(row),
             "profile_duplicates": profiling.profile_duplicates(raw),
             "profile_key_multiplicity": profiling.profile_key_multiplicity(raw),
-            "profile_value_quality": profiling.profile_value_quality(raw),
-            "profile_cancellations": profiling.profile_cancellations(raw),
+            "profile_value_quality": profiling.profile_value_quality_from(row),
+            "profile_cancellations": profiling.profile_cancellations_from(row),
             "profile_source": profiling.profile_source(raw, sheets),
         }.items():
             run.json("profile", name, df)
