@@ -168,9 +168,10 @@ def dedupe_keep_first(raw: DataFrame) -> DataFrame:
     return removed_copies(norm, keep_first(norm))
 
 
-def cleaning_summary(raw: DataFrame, staging: DataFrame) -> DataFrame:
+def cleaning_summary(raw: DataFrame, staging: DataFrame, raw_count: DataFrame | None = None) -> DataFrame:
     """One row of input, duplicate, staging, sale and flag counts, the sales
-    period and exact sales revenue."""
+    period and exact sales revenue.  ``raw_count``, a one-row frame with
+    ``starting_row_count`` already computed, saves a scan of the raw lines."""
     sale = F.col("record_status") == SALE
     stage = staging.agg(
         F.count(F.lit(1)).alias("cleaned_staging_row_count"),
@@ -187,7 +188,7 @@ def cleaning_summary(raw: DataFrame, staging: DataFrame) -> DataFrame:
         F.max(F.when(sale, F.col("invoice_timestamp"))).alias("sales_date_max"),
         F.sum(F.when(sale, F.col("line_revenue"))).cast("decimal(38,4)").alias("sales_revenue"),
     )
-    start = raw.agg(F.count(F.lit(1)).alias("starting_row_count"))
+    start = raw_count if raw_count is not None else raw.agg(F.count(F.lit(1)).alias("starting_row_count"))
     duplicates = (F.col("starting_row_count") - F.col("cleaned_staging_row_count")).alias("duplicate_rows_removed")
     return start.crossJoin(stage).select(
         "starting_row_count", duplicates, *[c for c in stage.columns]

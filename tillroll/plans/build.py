@@ -212,7 +212,10 @@ def full_build(spark: SparkSession, folder: str, out: str, options: BuildOptions
         run.mark("profile")
     if not run.done("clean"):
         staged = run.parquet("clean", "staging", cleaning.staging_clean(raw))
-        run.json("clean", "cleaning_summary", cleaning.cleaning_summary(raw, staged))
+        raw_count = spark.read.parquet(run.path("profile", "work", "raw_profile_row")).select(
+            F.col("_rows").alias("starting_row_count")
+        )
+        run.json("clean", "cleaning_summary", cleaning.cleaning_summary(raw, staged, raw_count))
         run.json("clean", "status_counts", cleaning.status_counts(staged))
         write_csv(staged, run.path("clean", "staging_csv"), compression="gzip")
         rejects = staged.where(F.col("record_status") != cleaning.SALE)
