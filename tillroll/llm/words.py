@@ -85,5 +85,10 @@ def sequence_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -
     return mixed((summed[ends] - summed[starts]) * _powers[1][starts])
 
 
+def byte_codes(data: np.ndarray) -> np.ndarray:
+    """A fixed random 64-bit symbol for each byte."""
+    return _CODES[data]
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return sequence_hashes(_CODES[data], starts, ends)
+    return sequence_hashes(byte_codes(data), starts, ends)
