@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 
 # Bytes of text handled at once; a longer text is handled alone.
 CHUNK_BYTES = 1 << 20
+CHUNK_ROWS = 4096
 
 #: All but white space.
 NOT_SPACE = np.ones(256, bool)
@@ -32,10 +33,11 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices of about ``CHUNK_BYTES`` of ``column``."""
+    """The rows of ``batches`` in slices of about ``CHUNK_BYTES`` of ``column``
+    and at most ``CHUNK_ROWS`` rows."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes.astype(np.int64)) // CHUNK_BYTES
+        part = np.cumsum(sizes + CHUNK_BYTES / CHUNK_ROWS) // CHUNK_BYTES
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(sizes)]
         for a, b in zip(edges, edges[1:]):
             if b > a:
