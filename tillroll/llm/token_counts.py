@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 import tokenizers
@@ -22,12 +23,16 @@ from tillroll.llm import words
 from tillroll.session import materialize, new_folder, path_exists
 
 TOKEN_LIMIT = 2048
+# Words whose counts a worker remembers, about 120 bytes each, before it starts afresh.
+WORDS_KEPT = 1_500_000
 
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """A ``tokenizers`` JSON file, as text.  ``drops_spaces``: it ignores how
-    long a run of white space is, so texts that differ only there share a count."""
+    """A ``tokenizers`` JSON file, as text.  ``drops_spaces``: it drops white
+    space and never joins what stands on both sides of it.  Texts that differ
+    only in the length of blanks then share a count, which is the sum over the
+    words between them."""
 
     definition: str
     drops_spaces: bool = False
@@ -44,6 +49,25 @@ class TokenizerFile:
     def normalised(self, text: Column) -> Column:
         return F.regexp_replace(text, r"[ \t\r\n]+", " ") if self.drops_spaces else text
 
+    @lru_cache(maxsize=1)  # kept by the worker from task to task
+    def counter(self) -> Callable[[list[str]], list[int]]:
+        """A function that counts the tokens of normalised texts."""
+        encoder = tokenizers.Tokenizer.from_str(self.definition)
+        encoder.no_truncation()
+        encoder.no_padding()
+        encode = lambda texts: [len(e) for e in encoder.encode_batch_fast(texts, add_special_tokens=False)]
+        known: dict[str, int] = {}
+
+        def by_word(texts: list[str]) -> list[int]:
+            split = [t.split(" ") for t in texts]
+            if len(known) > WORDS_KEPT:
+                known.clear()
+            new = list(set().union(*split).difference(known))
+            known.update(zip(new, encode(new)))
+            return [sum(map(known.__getitem__, w)) for w in split]
+
+        return by_word if self.drops_spaces else encode
+
 
 def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache: str) -> DataFrame:
     """One row per document: ``doc_id, n_bytes`` (UTF-8) and ``n_tokens`` as the
@@ -64,19 +88,17 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache: str) -> DataF
         texts = texts.join(known, "digest", "left").withColumn("text", F.when(F.col("n_tokens").isNull(), F.col("text")))
     else:
         texts = texts.withColumn("n_tokens", F.lit(None).cast("long"))
-    sent = spark.sparkContext.broadcast(tokenizer.definition)
+    sent = spark.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task one core
-        encoder = tokenizers.Tokenizer.from_str(sent.value)
-        encoder.no_truncation()
-        encoder.no_padding()
+        count = sent.value.counter()
         for chunk in words.chunks(batches, "text"):
             counts = chunk.column("n_tokens").to_pylist()
             missing = [i for i, n in enumerate(counts) if n is None]
             texts = chunk.column("text").take(pa.array(missing, pa.int64())).to_pylist()
-            for i, encoding in zip(missing, encoder.encode_batch_fast(texts, add_special_tokens=False)):
-                counts[i] = len(encoding)
+            for i, n in zip(missing, count(texts)):
+                counts[i] = n
             new = [False] * len(counts)
             for i in missing:
                 new[i] = True
