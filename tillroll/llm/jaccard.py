@@ -179,8 +179,8 @@ def _links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, like: Li
 
 def near_duplicates(docs: DataFrame, like: Likeness) -> DataFrame:
     """One row per document: ``doc_id``, ``row_key`` (hash of id and text),
-    ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that it is
-    linked to by any path of similar documents, itself included.
+    ``n_shingles``, ``component``, a number for all that are linked by any path
+    of similar documents, and ``component_id``, the smallest ``doc_id`` of these.
 
     Words end at ASCII white space, A-Z in lower case.  A text of fewer words
     than an n-gram is one n-gram; one without words, or null, is linked with
@@ -188,7 +188,7 @@ def near_duplicates(docs: DataFrame, like: Likeness) -> DataFrame:
     """
     spark: SparkSession = docs.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_key"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in words.chunks(batches, "text"):
@@ -248,11 +248,22 @@ def near_duplicates(docs: DataFrame, like: Likeness) -> DataFrame:
     ids = described.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     named = materialize(ids.join(joined, "class", "left").withColumn("component", F.coalesce("component", "class")), "components")
     first = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    by_class = materialize(named.join(first, "component").select("class", "component_id"), "components")
-    alone = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return described.join(by_class, "class", "left").select("doc_id", "row_key", "n_shingles", alone.alias("component_id"))
+    by_class = materialize(named.join(first, "component").select("class", "component", "component_id"), "components")
+    alone = F.col("n_shingles") == 0
+    return described.join(by_class, "class", "left").select(
+        "doc_id", "row_key", "n_shingles", F.when(alone, F.col("row_key")).otherwise(F.col("component")).alias("component"),
+        F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+
+
+def one_of_each(docs: DataFrame, like: Likeness) -> DataFrame:
+    """``docs`` with one document of each component, that of the smallest
+    ``doc_id``.  Documents without words all stay."""
+    found = near_duplicates(docs, like)
+    chosen = found.groupBy("component").agg(F.min(F.struct("doc_id", "row_key")).alias("one")).select(F.col("one.row_key").alias("_row_key"))
+    keyed = docs.withColumn("_row_key", F.xxhash64(docs["doc_id"].cast("long"), docs["text"]))
+    return keyed.join(chosen, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(docs.columns)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents of ``folder`` that share 90 % of their word triples."""
-    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), Likeness(ngram=3, percent=90)).drop("row_key")
+    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), Likeness(ngram=3, percent=90)).drop("row_key", "component")
