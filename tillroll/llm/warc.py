@@ -194,7 +194,9 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], [f.split()[0] for f in _RECORDS.split(", ")])
 
     span = F.floor(F.col("offset") / READ_SPAN).alias("span")
-    near = captures.select("archive", "offset", "size", span).repartition("archive", "span").sortWithinPartitions("archive", "offset")
+    # The rows are small but stand for much reading, so their number of tasks is fixed.
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = captures.select("archive", "offset", "size", span).repartition(tasks, "archive", "span").sortWithinPartitions("archive", "offset")
     return near.mapInArrow(read, _RECORDS)
 
 
