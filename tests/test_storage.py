@@ -56,12 +56,12 @@ def test_constraint_gate_blocks_the_load(spark, small_folder):
 def test_model_checks_fail_on_mutations(spark, small_folder):
     tables = jobs._model_tables(spark, small_folder)
     star = model_store.star_of(tables)
-    base = {r.check_name: r.status for r in checks.model_checks(tables["pipeline_audit"], tables["staging_clean"], star).collect()}
+    base = {r.check_name: r.status for r in checks.model_checks(tables["cleaning_audit"], tables["staging_clean"], star).collect()}
     assert len(base) == 20
     # Dropping a fact line breaks the audit, sale-count and revenue checks.
     fewer = star.fact_sales.exceptAll(star.fact_sales.limit(1))
     mutated = model_store.Star(star.dim_date, star.dim_customer, star.dim_product, star.dim_location, fewer)
-    got = {r.check_name: r.status for r in checks.model_checks(tables["pipeline_audit"], tables["staging_clean"], mutated).collect()}
+    got = {r.check_name: r.status for r in checks.model_checks(tables["cleaning_audit"], tables["staging_clean"], mutated).collect()}
     assert got["fact_row_count_matches_audit"] == "FAIL"
     assert got["fact_rows_match_sale_status_rows"] == "FAIL"
 
@@ -78,10 +78,10 @@ def test_restarted_build_equals_uninterrupted_build(spark, small_folder):
     twice = new_folder(spark, "build")
     with pytest.raises(build.BuildInterrupted):
         build.full_build(spark, small_folder, twice, build.BuildOptions(stop_after="clean"))
-    assert not build.published(spark, twice, build.default_run_id(small_folder))
+    assert not build.published(spark, twice, build.run_id_of(spark, small_folder))
     resumed = build.full_build(spark, small_folder, twice).collect()
     assert resumed == whole
-    run = build.default_run_id(small_folder)
+    run = build.run_id_of(spark, small_folder)
     a = model_store.read_table(spark, build.latest_model_root(spark, once, run), "fact_sales")
     b = model_store.read_table(spark, build.latest_model_root(spark, twice, run), "fact_sales")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -90,7 +90,7 @@ def test_restarted_build_equals_uninterrupted_build(spark, small_folder):
 def test_integrity_of_a_build(spark, small_folder):
     out = new_folder(spark, "build")
     summary = build.full_build(spark, small_folder, out).first()
-    run_root = build.Run.of(spark, out, build.default_run_id(small_folder)).root
+    run_root = build.Run.of(spark, out, build.run_id_of(spark, small_folder)).root
     report = {r.check_name: r.status for r in integrity.artifact_integrity(spark, run_root).collect()}
     assert report["raw_to_staging_counts"] == "PASS"
     assert report["staging_to_fact_counts"] == "PASS"

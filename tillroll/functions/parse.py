@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import strip, strip_columns
 
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 
 # Accepted invoice time layouts: ISO date with seconds, ISO date without
 # seconds, and US month-first date with hours and minutes (M/d/yyyy H:mm).
-_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
-_US = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
+_US = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

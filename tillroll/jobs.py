@@ -159,7 +159,7 @@ def profile_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).dim_date
+    return star_ops.dim_date(valid_sales(spark, folder))
 
 
 def product_sale_span(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,15 +167,15 @@ def product_sale_span(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).dim_product
+    return star_ops.dim_product(valid_sales(spark, folder))
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).dim_customer
+    return star_ops.dim_customer(valid_sales(spark, folder))
 
 
 def dim_location(spark: SparkSession, folder: str) -> DataFrame:
-    return star(spark, folder).dim_location
+    return star_ops.dim_location(valid_sales(spark, folder))
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,12 +293,12 @@ def _model_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     st = materialize(cleaning.staging_clean(r), "staging")
     s = star_ops.build_star(cleaning.valid_sales(st))
     audit = cleaning.cleaning_audit(cleaning.cleaning_summary(r, st))
-    return {"pipeline_audit": audit, "staging_clean": st, **s.tables()}
+    return {"cleaning_audit": audit, "staging_clean": st, **s.tables()}
 
 
 def model_checks(spark: SparkSession, folder: str) -> DataFrame:
     t = _model_tables(spark, folder)
-    return checks.model_checks(t["pipeline_audit"], t["staging_clean"], model_store.star_of(t))
+    return checks.model_checks(t["cleaning_audit"], t["staging_clean"], model_store.star_of(t))
 
 
 def check_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,7 +362,7 @@ def full_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A build stopped after loading the model, then started again with the
-    same run id: it resumes and publishes the same result."""
+    same files and options: it resumes and publishes the same result."""
     out = new_folder(spark, "build")
     try:
         build.full_build(spark, folder, out, build.BuildOptions(stop_after="load"))
@@ -374,7 +374,7 @@ def build_restart(spark: SparkSession, folder: str) -> DataFrame:
 def reanalysis_run(spark: SparkSession, folder: str) -> DataFrame:
     out = new_folder(spark, "build")
     build.full_build(spark, folder, out)
-    model_root = build.latest_model_root(spark, out, build.default_run_id(folder))
+    model_root = build.latest_model_root(spark, out, build.run_id_of(spark, folder))
     return reanalysis.reanalysis_run(
         spark, model_root, new_folder(spark, "reanalysis"), raise_on_failed_checks=False
     )
@@ -389,4 +389,4 @@ def analysis_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def artifact_integrity(spark: SparkSession, folder: str) -> DataFrame:
     out = new_folder(spark, "build")
     build.full_build(spark, folder, out)
-    return integrity.artifact_integrity(spark, build.Run.of(spark, out, build.default_run_id(folder)).root)
+    return integrity.artifact_integrity(spark, build.Run.of(spark, out, build.run_id_of(spark, folder)).root)

@@ -200,7 +200,7 @@ def gate(checks: DataFrame, what: str, status_col: str = "status", bad: tuple[st
 # Declared constraints of the model tables: not-null columns, primary keys,
 # unique natural keys and positive measures.
 NOT_NULL = {
-    "pipeline_audit": ["metric", "metric_value"],
+    "cleaning_audit": ["metric_value"],
     "staging_clean": [
         "source_line_id",
         "source_file",
@@ -233,7 +233,7 @@ NOT_NULL = {
     ],
 }
 PRIMARY_KEY = {
-    "pipeline_audit": "metric",
+    "cleaning_audit": "metric",
     "dim_date": "date_key",
     "dim_customer": "customer_key",
     "dim_product": "product_key",

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.parse import parse_decimal_columns, parse_timestamp
 from tillroll.functions.text import WHITESPACE, normalize_identifier_columns, normalize_text_columns
+from tillroll.session import materialize
 from tillroll.sources.ledger import BUSINESS_COLUMNS
 
 NO_DESCRIPTION = "[NO DESCRIPTION]"
@@ -103,7 +104,8 @@ def removed_copies(normalized: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def classify(kept: DataFrame) -> DataFrame:
-    """Flags, imputed description, status and line revenue for kept lines."""
+    """Flags, imputed description, status and line revenue for kept lines.  A
+    revenue of more than sixteen digits before the point is null."""
     q = F.col("quantity")
     p = F.col("unit_price")
     flags = {
@@ -129,7 +131,7 @@ def classify(kept: DataFrame) -> DataFrame:
             {
                 "description": F.coalesce(F.col("description"), F.lit(NO_DESCRIPTION)),
                 "record_status": status,
-                "line_revenue": F.bround(q * p, 4).cast("decimal(20,4)"),
+                "line_revenue": F.bround(q * p, 4).try_cast("decimal(20,4)"),
                 "quantity": F.bround(q, 0).cast("bigint"),
             }
         )
@@ -152,7 +154,7 @@ def valid_sales(staging: DataFrame) -> DataFrame:
 def line_fate(raw: DataFrame) -> DataFrame:
     """Every raw line with its fate: DUPLICATE (and the kept copy) or the
     status it has in staging."""
-    norm = normalize(raw)
+    norm = materialize(normalize(raw), "normalized")
     kept = keep_first(norm)
     dup = removed_copies(norm, kept).select(
         "source_line_id", F.lit("DUPLICATE").alias("fate"), "kept_line_id"
@@ -164,14 +166,14 @@ def line_fate(raw: DataFrame) -> DataFrame:
 
 
 def dedupe_keep_first(raw: DataFrame) -> DataFrame:
-    norm = normalize(raw)
+    norm = materialize(normalize(raw), "normalized")
     return removed_copies(norm, keep_first(norm))
 
 
-def cleaning_summary(raw: DataFrame, staging: DataFrame, raw_count: DataFrame | None = None) -> DataFrame:
+def cleaning_summary(raw: DataFrame, staging: DataFrame) -> DataFrame:
     """One row of input, duplicate, staging, sale and flag counts, the sales
-    period and exact sales revenue.  ``raw_count``, a one-row frame with
-    ``starting_row_count`` already computed, saves a scan of the raw lines."""
+    period and exact sales revenue.  Duplicates are counted among the raw lines,
+    not taken from the size of ``staging``, so that lines lost in cleaning show."""
     sale = F.col("record_status") == SALE
     stage = staging.agg(
         F.count(F.lit(1)).alias("cleaned_staging_row_count"),
@@ -188,11 +190,12 @@ def cleaning_summary(raw: DataFrame, staging: DataFrame, raw_count: DataFrame |
         F.max(F.when(sale, F.col("invoice_timestamp"))).alias("sales_date_max"),
         F.sum(F.when(sale, F.col("line_revenue"))).cast("decimal(38,4)").alias("sales_revenue"),
     )
-    start = raw_count if raw_count is not None else raw.agg(F.count(F.lit(1)).alias("starting_row_count"))
-    duplicates = (F.col("starting_row_count") - F.col("cleaned_staging_row_count")).alias("duplicate_rows_removed")
-    return start.crossJoin(stage).select(
-        "starting_row_count", duplicates, *[c for c in stage.columns]
+    groups = normalize(raw).groupBy(*BUSINESS_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    start = groups.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("starting_row_count"),
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("duplicate_rows_removed"),
     )
+    return start.crossJoin(stage)
 
 
 def status_counts(staging: DataFrame) -> DataFrame:

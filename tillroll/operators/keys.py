@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import BROADCAST_MAX_ROWS
+from tillroll.session import BROADCAST_MAX_ROWS, materialize
 
 # Target number of distinct values numbered by one task.
 KEYS_PER_BUCKET = 1_000_000
@@ -45,11 +45,12 @@ def dense_keys(
     values: DataFrame, col: str, key: str, per_bucket: int = KEYS_PER_BUCKET, n: int | None = None
 ) -> DataFrame:
     """Add ``key`` = 1..N to ``values`` (one row per distinct non-null
-    ``col``) in ascending order of ``col``.  ``values`` should be cheap and
-    deterministic to recompute (an aggregate of a stored table): it is
-    counted (unless its row count ``n`` is given), sampled for bucket
-    boundaries when it needs more than one bucket, and numbered."""
+    ``col``) in ascending order of ``col``.  ``values`` is counted, sampled for
+    bucket boundaries when it needs more than one bucket, and numbered; it is
+    stored first, unless its row count ``n`` is given, in which case it should be
+    cheap and deterministic to recompute (an aggregate of a stored table)."""
     if n is None:
+        values = materialize(values, "keys")
         n = values.count()
     bounds = _sample_bounds(values, col, n, per_bucket)
     numbered = values.withColumn("_bucket", _bucket_expr(col, bounds)).withColumn(
@@ -77,22 +78,11 @@ def dense_keys(
     )
 
 
-def unique_dimension(dim: DataFrame, natural: str, value: str) -> DataFrame:
-    """``dim`` reduced to (natural, value); the job fails when a natural key
-    appears on more than one row."""
-    return (
-        dim.groupBy(natural)
-        .agg(F.count(F.lit(1)).alias("_n"), F.first(value).alias(value))
-        .select(
-            natural,
-            F.when(
-                F.col("_n") > 1,
-                F.raise_error(F.concat(F.lit(f"dimension key {natural} repeats: "), F.col(natural).cast("string"))),
-            )
-            .otherwise(F.col(value))
-            .alias(value),
-        )
-    )
+def require_unique(dim: DataFrame, natural: str) -> None:
+    """Stop when a natural key stands on more than one row of ``dim``."""
+    repeated = dim.groupBy(natural).count().where("count > 1").first()
+    if repeated is not None:
+        raise ValueError(f"dimension key {natural} repeats: {repeated[0]}")
 
 
 def lookup_many_to_one(
@@ -106,13 +96,16 @@ def lookup_many_to_one(
     dim_rows: int | None = None,
 ) -> DataFrame:
     """Left lookup of ``value`` by ``natural``; a repeated natural key in the
-    dimension fails the job, and unmatched rows get ``default``.
+    dimension fails the job, and unmatched rows get ``default``.  ``dim`` should
+    be a stored table: joined as it is, its keys can be split when many fact rows
+    share one.
 
     A dimension of at most ``max_broadcast_rows`` rows (``dim_rows``, or
     counted first) is broadcast.  Otherwise both sides shuffle on the key; fact rows whose key is
     null cannot match, so they are spread over partitions by ``spread_by``
     instead of landing together in the partition of the null key."""
-    checked = unique_dimension(dim, natural, value)
+    require_unique(dim, natural)
+    checked = dim.select(natural, value)
     small = (dim.count() if dim_rows is None else dim_rows) <= max_broadcast_rows
     fill = F.coalesce(F.col(value), F.lit(default)) if default is not None else F.col(value)
     if small:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import date_key, month_start
 from tillroll.functions.rounding import ratio
 from tillroll.operators.star import STAR_CTES, UNKNOWN_CUSTOMER_KEY, Star
+from tillroll.session import materialize
 
 MEASURE_COLUMNS = [
     "total_revenue",
@@ -57,10 +58,13 @@ def measures(fact: DataFrame, by: list[str] | None = None) -> DataFrame:
 
     Lines are first rolled up to (group, customer, invoice), which is what
     every distinct count needs; the per-customer invoice counts follow from
-    that roll-up without another pass over the lines."""
+    that roll-up, which is stored, without another pass over the lines."""
     by = list(by or [])
-    orders = fact.groupBy(*by, "customer_key", "invoice_no").agg(
-        F.sum("revenue").alias("revenue"), F.sum("quantity").alias("units")
+    orders = materialize(
+        fact.groupBy(*by, "customer_key", "invoice_no").agg(
+            F.sum("revenue").alias("revenue"), F.sum("quantity").alias("units")
+        ),
+        "customer-orders",
     )
     ident = F.col("customer_key") != UNKNOWN_CUSTOMER_KEY
     per_customer = (

@@ -15,7 +15,7 @@ Stages, in order, each writing its output under the run folder
 10. write the run summary, last.
 
 Every stage is committed by Spark's writer (a ``_SUCCESS`` marker) and then
-by a stage marker.  Started again with the same ``run_id`` after a stop, the
+by a stage marker.  Started again on the same files with the same options after a stop, the
 build reads finished stages back from the attempt that finished them and
 redoes the rest in a new attempt folder; what a stopped stage left behind is
 ignored, never overwritten.  A run counts as published only once its summary
@@ -34,15 +34,17 @@ from pyspark.sql import functions as F
 from tillroll.operators import analyses, checks, cleaning, profiling, reconcile
 from tillroll.operators import star as star_ops
 from tillroll.schemas import STAR_TABLES
-from tillroll.session import child_names, new_version_id, write_done
+from tillroll.session import child_names, files_version, new_version_id, rows_version, write_done
 from tillroll.sources import contract, fingerprint, ledger, model_store
-from tillroll.sources.csv_io import write_csv
+from tillroll.sources.csv_io import count_csv, write_csv
 
 SUMMARY_SCHEMA = (
     "status string, source_rows bigint, staging_rows bigint, fact_rows bigint, checks_passed bigint, "
     "checks_failed bigint, analyses_written bigint, exports_written bigint"
 )
 
+RUN_INPUTS_SCHEMA = "source string, digests_given boolean, metrics_given boolean"
+
 CLEANING_SUMMARY_SCHEMA = (
     "starting_row_count bigint, duplicate_rows_removed bigint, cleaned_staging_row_count bigint, "
     "analytical_sales_row_count bigint, excluded_from_analytical_sales bigint, description_values_imputed bigint, "
@@ -78,8 +80,25 @@ class BuildOptions:
     extra_analyses: dict[str, str] = field(default_factory=dict)
 
 
-def default_run_id(folder: str) -> str:
-    return hashlib.sha256(folder.encode()).hexdigest()[:16]
+def source_version(spark: SparkSession, folder: str) -> str:
+    """A digest of the ledger files in ``folder``."""
+    return files_version(spark, [f"{folder.rstrip('/')}/{t}.parquet" for t in ledger.TABLES])
+
+
+def run_id_of(spark: SparkSession, folder: str, options: BuildOptions | None = None) -> str:
+    """The id of the run that builds ``folder`` as it is now with ``options``:
+    other data, expectations or analyses make another run.  A ``run_id`` in the
+    options is put in front."""
+    o = options or BuildOptions()
+    parts = [
+        source_version(spark, folder),
+        rows_version(o.expected_digests),
+        rows_version(o.expected_metrics),
+        o.country,
+        repr(sorted(o.extra_analyses.items())),
+    ]
+    digest = hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
+    return f"{o.run_id}-{digest}" if o.run_id else digest
 
 
 class Run:
@@ -156,7 +175,7 @@ def full_build(spark: SparkSession, folder: str, out: str, options: BuildOptions
     """Run (or resume) the build of the ledger in ``folder`` into ``out`` and
     return the published one-row run summary."""
     opts = options or BuildOptions()
-    run_id = opts.run_id or default_run_id(folder)
+    run_id = run_id_of(spark, folder, opts)
     if published(spark, out, run_id):
         return read_summary(spark, out, run_id)
     run = Run.of(spark, out, run_id, opts.stop_after)
@@ -177,8 +196,10 @@ def full_build(spark: SparkSession, folder: str, out: str, options: BuildOptions
         summary.coalesce(1).write.json(f"{run.root}/summary@{run.attempt}")
         return read_summary(spark, out, run_id)
 
-    # 1. Fingerprints.
+    # 1. Fingerprints, and what the run was asked to do.
     if not run.done("fingerprint"):
+        asked = (source_version(spark, folder), opts.expected_digests is not None, opts.expected_metrics is not None)
+        run.json("fingerprint", "run_inputs", spark.createDataFrame([asked], RUN_INPUTS_SCHEMA))
         report = fingerprint.source_fingerprint(ledger.workbook_files(spark, folder), opts.expected_digests)
         run.json("fingerprint", "fingerprint", report)
         run.mark("fingerprint")
@@ -212,10 +233,7 @@ def full_build(spark: SparkSession, folder: str, out: str, options: BuildOptions
         run.mark("profile")
     if not run.done("clean"):
         staged = run.parquet("clean", "staging", cleaning.staging_clean(raw))
-        raw_count = spark.read.parquet(run.path("profile", "work", "raw_profile_row")).select(
-            F.col("_rows").alias("starting_row_count")
-        )
-        run.json("clean", "cleaning_summary", cleaning.cleaning_summary(raw, staged, raw_count))
+        run.json("clean", "cleaning_summary", cleaning.cleaning_summary(raw, staged))
         run.json("clean", "status_counts", cleaning.status_counts(staged))
         write_csv(staged, run.path("clean", "staging_csv"), compression="gzip")
         rejects = staged.where(F.col("record_status") != cleaning.SALE)
@@ -231,9 +249,9 @@ def full_build(spark: SparkSession, folder: str, out: str, options: BuildOptions
     # 5. Star and model load behind the constraint gate.
     if not run.done("load"):
         star = star_ops.build_star(cleaning.valid_sales(staged))
-        tables = {"pipeline_audit": audit, "staging_clean": staged, **star.tables()}
+        tables = {"cleaning_audit": audit, "staging_clean": staged, **star.tables()}
         try:
-            run.json("load", "load_model", model_store.load_model(tables, run.path("load", "model")))
+            run.json("load", "load_model", model_store.load_model(tables, run.path("load", "model"), source_version(spark, folder)))
         except checks.ModelGateError:
             return finish("FAILED")
         run.mark("load")
@@ -245,7 +263,7 @@ def full_build(spark: SparkSession, folder: str, out: str, options: BuildOptions
     # 6. Model checks on the stored model.
     if not run.done("checks"):
         report = run.json(
-            "checks", "model_checks", checks.model_checks(model["pipeline_audit"], model["staging_clean"], stored_star)
+            "checks", "model_checks", checks.model_checks(model["cleaning_audit"], model["staging_clean"], stored_star)
         )
         run.json("checks", "check_summary", checks.check_summary(report))
         run.mark("checks")
@@ -259,7 +277,7 @@ def full_build(spark: SparkSession, folder: str, out: str, options: BuildOptions
     if not run.done("analyses"):
         write_analyses(spark, stored_star, run.path("analyses", "analyses"), opts.extra_analyses, model_root)
         run.json("analyses", "kpis", analyses.kpi_rows(analyses.core_kpis(stored_star)))
-        run.json("analyses", "business_findings", analyses.business_findings(stored_star, opts.country))
+        run.json("analyses", "business_findings", analyses.business_findings(stored_star))
         run.mark("analyses")
 
     # 8. Baseline reconciliation.
@@ -302,7 +320,7 @@ def write_analyses(
     for name in sorted(results):
         path = f"{out.rstrip('/')}/{name}"
         write_csv(results[name], path)
-        n = spark.read.option("header", "true").csv(path).count()
+        n = count_csv(spark, path)
         rows.append((name, n))
     manifest = spark.createDataFrame(rows, "analysis_name string, row_count bigint")
     manifest.coalesce(1).write.json(f"{out.rstrip('/')}/_manifest")

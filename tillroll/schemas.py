@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MODEL_DDL = {
-    "pipeline_audit": "metric string, metric_value string",
+    "cleaning_audit": "metric string, metric_value string",
     "staging_clean": (
         "source_line_id string, source_file string, source_sheet string, source_row_number bigint, "
         "invoice_no string, stock_code string, description string, quantity bigint, "

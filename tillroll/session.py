@@ -2,13 +2,14 @@
 lineages, and size-checked broadcasts.
 
 Intermediate tables are written under the folder named by the session's
-``spark.checkpoint.dir``, which on a cluster points at shared storage.  Only
-when the setting is absent (a local run or a test) is a private folder
-created and registered as the checkpoint folder.
+``spark.checkpoint.dir``, which on a cluster points at shared storage.  Only a
+local session without the setting gets a private folder.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
 import tempfile
 import time
 import uuid
@@ -23,10 +24,13 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir`` or the
-    context's checkpoint directory); a private one is made and registered
-    only when neither is set."""
+    context's checkpoint directory).  Where neither is set, a session that runs
+    in one process gets a private one; on a cluster the job stops, as executors
+    would not see each other's files."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="tillroll-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
@@ -80,6 +84,28 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(slots)
 
 
+def files_version(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and modification times of all files at
+    ``paths``, which changes with their contents."""
+    jvm = spark.sparkContext._jvm
+    found = []
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
+def rows_version(df: DataFrame | None) -> str:
+    """A digest of the rows of ``df``, whatever their order."""
+    if df is None:
+        return "none"
+    row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)"))).first()
+    return f"{row[0]} {row[1]}"
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when missing)."""
     jvm = spark.sparkContext._jvm

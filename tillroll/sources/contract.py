@@ -47,12 +47,12 @@ def raw_lines(invoice_lines: DataFrame, sheet_headers: DataFrame) -> DataFrame:
         .where("accepted")
         .select("source_file", "source_sheet")
     )
-    lines = invoice_lines.join(
+    lines = spread(invoice_lines).join(
         broadcast_if_small(accepted, SHEET_BROADCAST_MAX_ROWS),
         ["source_file", "source_sheet"],
         "left_semi",
     )
-    return spread(lines).select(
+    return lines.select(
         source_line_id().alias("source_line_id"),
         "source_file",
         "source_sheet",

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources.csv_io import read_csv
+
 # The eight source column headers every sheet must carry, in workbook order.
 REQUIRED_HEADERS = [
     "Invoice",
@@ -39,6 +41,14 @@ LEDGER_COLUMNS = {
 # Standard business column name -> source header.
 HEADER_OF = dict(zip(LEDGER_COLUMNS.values(), REQUIRED_HEADERS))
 
+TABLES = ["invoice_lines", "sheet_headers", "workbook_files"]
+
+INVOICE_LINES_SCHEMA = (
+    "source_file string, source_sheet string, sheet_ordinal int, source_row_number bigint, invoice string, "
+    "stock_code string, description string, quantity string, invoice_date string, price string, "
+    "customer_id string, country string"
+)
+
 BUSINESS_COLUMNS = list(LEDGER_COLUMNS.values())
 LINEAGE_COLUMNS = ["source_file", "source_sheet", "sheet_ordinal", "source_row_number"]
 
@@ -51,6 +61,12 @@ def invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "invoice_lines")
 
 
+def invoice_lines_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Invoice lines exported as headed CSV with the columns of ``invoice_lines``
+    in that order; cells stay untouched text, an empty one is null."""
+    return read_csv(spark, path, INVOICE_LINES_SCHEMA)
+
+
 def sheet_headers(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "sheet_headers")
 

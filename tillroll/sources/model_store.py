@@ -68,22 +68,29 @@ def count_rows(spark: SparkSession, root: str, tables: list[str]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def load_model(tables: dict[str, DataFrame], root: str) -> DataFrame:
+def load_model(tables: dict[str, DataFrame], root: str, source: str | None = None) -> DataFrame:
     """Check the declared constraints, then replace all seven tables under
-    ``root``; returns each stored table's row count, read back."""
+    ``root``; returns each stored table's row count, read back.  ``source``, a
+    digest of what the tables were made from, is stored with them."""
     typed = {t: cast_to(tables[t], t) for t in MODEL_TABLES}
     require_constraints(table_constraints(typed))
     spark = next(iter(typed.values())).sparkSession
     load = f"{root.rstrip('/')}/loads/{new_version_id()}"
     for t in MODEL_TABLES:
         typed[t].write.parquet(table_path(load, t))
-    spark.range(1).write.json(f"{load}/_committed")
+    marker = spark.createDataFrame([(source,)], "source string")
+    marker.coalesce(1).write.option("ignoreNullFields", "false").json(f"{load}/_committed")
     return count_rows(spark, root, MODEL_TABLES)
 
 
+def model_source(spark: SparkSession, root: str) -> str | None:
+    """The ``source`` that the current load was stored with."""
+    return spark.read.schema("source string").json(f"{current_load(spark, root)}/_committed").first()["source"]
+
+
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row-count manifest of the stored tables other than the audit."""
-    return count_rows(spark, root, [t for t in MODEL_TABLES if t != "pipeline_audit"])
+    return count_rows(spark, root, [t for t in MODEL_TABLES if t != "cleaning_audit"])
 
 
 def star_export(spark: SparkSession, model_root: str, out: str) -> DataFrame:
