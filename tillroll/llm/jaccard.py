@@ -238,7 +238,8 @@ def near_duplicates(docs: DataFrame, like: Likeness) -> DataFrame:
             found += [(name[a + i], name[a + j]) for i, j in _links(sets[a:b], left, right, like)]
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
 
-    gathered = keyed.select("row_key", "text").join(placed.drop("n"), "row_key").select("text", "class", "family", "blocks", "block").mapInArrow(gather, "class long, family long, blocks int, block int, ngrams binary")
+    # Merged, not broadcast while there are few: the plan is the same at every size.
+    gathered = keyed.select("row_key", "text").join(placed.drop("n").hint("merge"), "row_key").select("text", "class", "family", "blocks", "block").mapInArrow(gather, "class long, family long, blocks int, block int, ngrams binary")
     pool = F.when(F.col("blocks") > 1, F.col("family")).otherwise(F.pmod(F.hash("family"), F.lit(buckets)))
     tasks = gathered.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "class", "family", "block", "ngrams", pool.alias("pool"), F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
