@@ -175,7 +175,8 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = find_passages(index_documents(docs), benchmark).where(F.size("spans") > 0)
     left = F.col("n_words") > F.aggregate("spans", F.lit(0), lambda n, s: n + s["end"] - s["start"])
     cuts = found.groupBy(F.col("text_key").alias("_text_key")).agg(F.first("spans").alias("_spans"), F.first(left).alias("_left"))
-    joined = docs.join(cuts, F.xxhash64(docs["text"]) == F.col("_text_key"), "left").where(F.coalesce("_left", F.lit(True)))
+    # Merged at every size: the contaminated texts grow with the input.
+    joined = docs.join(cuts.hint("merge"), F.xxhash64(docs["text"]) == F.col("_text_key"), "left").where(F.coalesce("_left", F.lit(True)))
     cut = _without(F.when(F.col("_spans").isNotNull(), F.col("text")), F.col("_spans"))
     return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut)).select(docs.columns)
 

@@ -170,7 +170,8 @@ def rate(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 def keep_accepted(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``docs`` without the rejected documents."""
     rejected = rate(docs, trusted).where(~F.col("accepted")).select("row_key").distinct()
-    return docs.join(rejected, F.xxhash64(docs["doc_id"].cast("long"), docs["text"]) == F.col("row_key"), "left_anti")
+    # Merged at every size: the rejected documents grow with the input.
+    return docs.join(rejected.hint("merge"), F.xxhash64(docs["doc_id"].cast("long"), docs["text"]) == F.col("row_key"), "left_anti")
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
