@@ -159,6 +159,9 @@ def rate(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
     per_char = F.when(F.col("chars") > 0, F.col("surprise") / F.col("chars"))
     usual = sums.groupBy(F.coalesce("lang", F.lit("")).alias("language")).agg(*(F.percentile_approx(per_char, q, 10_000).alias(n) for n, q in (("median", 0.5), ("low", 0.25))))
+    # One row per language; a table that is small, as it should be, isn't shuffled
+    # for, which would bring all documents of a language together.
+    usual = broadcast_if_small(materialize(usual, "languages"))
     limit = F.col("median") + F.greatest(MARGIN * (F.col("median") - F.col("low")), F.lit(LEAST_MARGIN))
     steadied = (F.col("surprise") + PRIOR_CHARS * F.col("median")) / (F.col("chars") + PRIOR_CHARS)
     judged = sums.join(usual, F.coalesce("lang", F.lit("")) == F.col("language"))
