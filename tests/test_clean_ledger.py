@@ -81,6 +81,16 @@ def test_reanalysis_of_a_stored_model(spark, finished):
     assert spark.read.json(f"{target}/reports/business_findings").where("finding_id = 'geographic_concentration'").first()["subject"] == "France"
 
 
+def test_lines_the_model_cannot_hold_are_kept_apart(spark):
+    odd = [("Year", 7, "6", "A", "MUG", "2.5", "2021-02-11 10:00", "3.00", "10", "UK"), ("Year", 8, "6", "A", "MUG", "2", "TBD", "3.00", "10", "UK")]
+    folder, out = store(spark, [*ROWS, *odd]), new_folder(spark, "build")
+    assert tuple(build.full_build(spark, folder, out).first()) == ("PASSED", 7, 7, 4, 20, 0, 8, 5)
+    run = build.Run.of(spark, out, build.run_id_of(spark, folder))
+    apart = read_csv(spark, run.path("clean", "quarantine_csv"), schema_of("staging_clean"))
+    assert sorted(r.source_row_number for r in apart.collect()) == [7, 8]
+    assert {r.status for r in integrity.artifact_integrity(spark, run.root).collect()} == {"PASS", "SKIPPED"}
+
+
 def test_other_data_or_digests_make_another_run(spark, folder):
     out = new_folder(spark, "build")
     first = build.full_build(spark, folder, out).first()
@@ -187,3 +197,13 @@ def test_orphan_lines_name_what_they_miss(spark, folder):
     star = jobs.star(spark, folder)
     cut = Star(star.dim_date, star.dim_customer, star.dim_product.where("stock_code like 'A%'"), star.dim_location.where("country = 'UK'"), star.fact_sales)
     assert {r.sales_line_id[-1]: r.missing for r in fact_orphan_lines(cut).collect()} == {"3": ["dim_product"], "4": ["dim_location"], "5": ["dim_product", "dim_location"]}
+
+
+def test_cohorts_segments_and_pairs(spark, folder):
+    jan, feb = date(2021, 1, 1), date(2021, 2, 1)
+    assert sorted(rows(jobs.customer_cohorts(spark, folder))) == [
+        (jan, 0, 1, 1, 1.0, Decimal("10.0000")), (jan, 1, 1, 1, 1.0, Decimal("3.0000")), (feb, 0, 1, 1, 1.0, Decimal("20.0000"))]
+    assert sorted(rows(jobs.customer_segments(spark, folder))) == [
+        ("10", date(2021, 2, 10), 18, 2, Decimal("13.0000"), 1, 3, 1), ("11\r1", date(2021, 2, 28), 0, 1, Decimal("20.0000"), 3, 1, 3)]
+    (pair,) = rows(jobs.products_bought_together(spark, folder))
+    assert pair[2:] == (1, 1 / 3, 0.5, 0.5, 0.5 / (2 / 3))

@@ -15,7 +15,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import analyses, checks, cleaning, measures, profiling, reconcile
+from tillroll.operators import analyses, checks, cleaning, customers, measures, profiling, reconcile
 from tillroll.operators import star as star_ops
 from tillroll.plans import build, integrity, reanalysis
 from tillroll.session import materialize, new_folder
@@ -252,6 +252,18 @@ def approx_median_order_value(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.approx_median_order_value(star(spark, folder))
 
 
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_cohorts(star(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_segments(star(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.products_bought_together(star(spark, folder))
+
+
 # ---- dashboard -----------------------------------------------------------------
 
 
@@ -375,9 +387,7 @@ def reanalysis_run(spark: SparkSession, folder: str) -> DataFrame:
     out = new_folder(spark, "build")
     build.full_build(spark, folder, out)
     model_root = build.latest_model_root(spark, out, build.run_id_of(spark, folder))
-    return reanalysis.reanalysis_run(
-        spark, model_root, new_folder(spark, "reanalysis"), raise_on_failed_checks=False
-    )
+    return reanalysis.reanalysis_run(spark, model_root, new_folder(spark, "reanalysis"))
 
 
 def analysis_manifest(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,9 +103,10 @@ def removed_copies(normalized: DataFrame, kept: DataFrame) -> DataFrame:
     )
 
 
-def classify(kept: DataFrame) -> DataFrame:
+def classify(kept: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Flags, imputed description, status and line revenue for kept lines.  A
-    revenue of more than sixteen digits before the point is null."""
+    revenue of more than sixteen digits before the point is null.  ``also`` names
+    further columns of ``kept`` to keep."""
     q = F.col("quantity")
     p = F.col("unit_price")
     flags = {
@@ -135,7 +136,7 @@ def classify(kept: DataFrame) -> DataFrame:
                 "quantity": F.bround(q, 0).cast("bigint"),
             }
         )
-        .select(*STAGING_COLUMNS)
+        .select(*STAGING_COLUMNS, *also)
     )
 
 
@@ -144,6 +145,15 @@ def staging_clean(raw: DataFrame) -> DataFrame:
     return classify(keep_first(normalize(raw)))
 
 
+def staging_with_quarantine(raw: DataFrame) -> DataFrame:
+    """:func:`staging_clean` with a column ``quarantined``: lines that the model
+    cannot hold, as they have no valid time or a fractional quantity, which
+    staging rounds.  None of them is a sale."""
+    fractional = F.coalesce(F.col("quantity") % 1 != 0, F.lit(False))
+    kept = keep_first(normalize(raw)).withColumn("quarantined", F.col("invoice_timestamp").isNull() | fractional)
+    return classify(kept, ("quarantined",))
+
+
 def valid_sales(staging: DataFrame) -> DataFrame:
     """Staging lines with status SALE, plus their calendar date."""
     return staging.where(F.col("record_status") == SALE).withColumn(

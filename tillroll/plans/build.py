@@ -6,7 +6,7 @@ Stages, in order, each writing its output under the run folder
 1. fingerprint the received files (stop on a mismatch when digests are given);
 2. check sheet headers and collect the lines of accepted sheets;
 3. profile the raw lines (JSON reports);
-4. clean to staging; write staging and rejects as gzip CSV;
+4. clean to staging; write staging, rejects and quarantined lines as gzip CSV;
 5. build the star and load the seven model tables after the constraint gate;
 6. run the twenty model checks on the stored model (stop on a failure);
 7. run the eight analyses, write each with a manifest, then KPIs and findings;
@@ -232,16 +232,24 @@ def full_build(spark: SparkSession, folder: str, out: str, options: BuildOptions
             run.json("profile", name, df)
         run.mark("profile")
     if not run.done("clean"):
-        staged = run.parquet("clean", "staging", cleaning.staging_clean(raw))
+        held = run.parquet("clean", "staging", cleaning.staging_with_quarantine(raw))
+        staged = held.drop("quarantined")
         run.json("clean", "cleaning_summary", cleaning.cleaning_summary(raw, staged))
         run.json("clean", "status_counts", cleaning.status_counts(staged))
         write_csv(staged, run.path("clean", "staging_csv"), compression="gzip")
         rejects = staged.where(F.col("record_status") != cleaning.SALE)
         write_csv(rejects, run.path("clean", "rejects_csv"), compression="gzip")
+        quarantined = held.where("quarantined").drop("quarantined")
+        write_csv(quarantined, run.path("clean", "quarantine_csv"), compression="gzip")
         run.mark("clean")
-    staged = spark.read.parquet(run.path("clean", "work", "staging"))
+    # The model and its audit leave out the quarantined lines.
+    held = spark.read.parquet(run.path("clean", "work", "staging"))
+    staged = held.where("not quarantined").drop("quarantined")
     summary = run.report("clean", "cleaning_summary", CLEANING_SUMMARY_SCHEMA)
-    audit = cleaning.cleaning_audit(summary)
+    left_out = F.lit(held.where("quarantined").count())
+    audit = cleaning.cleaning_audit(
+        summary.withColumns({c: F.col(c) - left_out for c in ("starting_row_count", "cleaned_staging_row_count")})
+    )
     row = summary.select("starting_row_count", "cleaned_staging_row_count").first()
     counts["source_rows"] = row["starting_row_count"]
     counts["staging_rows"] = row["cleaned_staging_row_count"]
