@@ -5,7 +5,8 @@ Documents with the same set of n-grams are one class, and classes are compared:
 1. An n-gram's hash decides its group.  Similar sets differ in so few n-grams
    that, with one group more than that, some group must be the same in both.
    Classes that share a group's contents are put in one family; others cannot
-   be similar.
+   be similar.  N-grams of widespread passages are left out of the groups, so
+   that such a passage alone makes no family.
 2. In a family every set becomes a point, its count of n-grams in each of many
    groups, in an R-tree.  The summed minima of two points' coordinates bound the
    overlap of the sets, and those of a point and a node's upper corner bound it
@@ -35,6 +36,8 @@ from tillroll.session import materialize
 # N-grams of one family that a task compares with as many others.
 FAMILY_BLOCK = 2_000_000
 LEAF = 16
+# Counters that tell widespread n-grams from others.
+COUNTERS_BITS = 20
 _HASH_BITS = 50  # the other bits number the text within a chunk
 _BAND = 1.5  # sizes of sets grow by this factor from band to band
 
@@ -92,39 +95,79 @@ def _set_keys(members: np.ndarray, at: np.ndarray) -> np.ndarray:
     return words.mixed(_sums(words.mixed(members), at) + np.diff(at).astype(np.uint64))
 
 
-def _group_keys(members: np.ndarray, at: np.ndarray, like: Likeness) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the contents of each set's groups, and the set of each.  A set
-    close to the next band's sizes has keys there, too."""
-    lows, groups, spare = like.bands()
+def _group_keys(members: np.ndarray, at: np.ndarray, like: Likeness, widespread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the contents of each set's groups, and the set of each.
+
+    Groups leave out ``widespread`` n-grams, which changes nothing for similar
+    sets: they still differ in as few.  A set that keeps too little for that has
+    keys of its full groups, too."""
     sizes = np.diff(at)
-    own = np.searchsorted(lows, sizes, "right") - 1
-    keys, owners = [], []
-    for band, chosen in ((own, sizes > 0), (own + 1, (sizes > 0) & (100 * sizes >= like.percent * lows[np.minimum(own + 1, len(lows) - 1)]))):
-        band = np.minimum(band, len(lows) - 1)
+    rare = ~widespread[members >> np.uint64(_HASH_BITS - COUNTERS_BITS)]
+    before = np.concatenate([[0], np.cumsum(rare)])[at]
+    keys, owners, hollow = _keys_of(members[rare], before, sizes, like)
+    if len(hollow):
+        chosen = np.zeros(len(sizes), bool)
+        chosen[hollow] = True
+        full, of, still = _keys_of(members, at, np.where(chosen, sizes, 0), like)
+        keys, owners = [*keys, *(words.mixed(k + np.uint64(1)) for k in full)], [*owners, *of]
+        for i in still:  # two such sets may share nothing but empty groups
+            band = np.searchsorted(like.bands()[0], sizes[i], "right") - 1
+            keys.append(words.mixed(np.array([band, band + 1], np.uint64)))
+            owners.append(np.full(2, i))
+    return np.concatenate([np.zeros(0, np.uint64), *keys]), np.concatenate([np.zeros(0, np.int64), *owners])
+
+
+def _keys_of(members: np.ndarray, at: np.ndarray, sizes: np.ndarray, like: Likeness) -> tuple[list, list, np.ndarray]:
+    """Keys of the groups that ``members`` fill, for sets of full ``sizes``, their
+    owners, and the sets with too many empty groups.  A set close to the next
+    band's sizes has keys there, too."""
+    lows, groups, spare = like.bands()
+    kept, own, top = np.diff(at), np.searchsorted(lows, sizes, "right") - 1, len(lows) - 1
+    keys, owners, hollow = [], [], [np.zeros(0, np.int64)]
+    for band, chosen in ((own, sizes > 0), (own + 1, (sizes > 0) & (100 * sizes >= like.percent * lows[np.minimum(own + 1, top)]))):
+        band = np.minimum(band, top)
         which = np.flatnonzero(chosen & (groups[band] > 0))
-        if not len(which):
-            continue
-        owner = np.repeat(which, sizes[which])
-        member = members[np.repeat(at[which] - np.cumsum(sizes[which]) + sizes[which], sizes[which]) + np.arange(len(owner))]
-        group = (member >> np.uint64(10)) * groups[band[owner]].astype(np.uint64) >> np.uint64(_HASH_BITS - 10)
-        edges = np.concatenate([[0], np.flatnonzero((group[1:] != group[:-1]) | (owner[1:] != owner[:-1])) + 1, [len(owner)]])
-        first = edges[:-1]
-        place = words.mixed(band[owner[first]].astype(np.uint64) << np.uint64(32) | group[first])
-        keys.append(words.mixed(_sums(words.mixed(member), edges) ^ place))
-        owners.append(owner[first])
-        empty = groups[band[which]] - np.bincount(owner[first], minlength=len(sizes))[which]
-        for i in which[empty > spare[band[which]]]:  # two such sets may share nothing but empty groups
-            lacking = np.setdiff1d(np.arange(groups[band[i]]), group[owner == i]).astype(np.uint64)
-            keys.append(words.mixed(words.mixed(np.uint64(band[i]) << np.uint64(32) | lacking)))
-            owners.append(np.full(len(lacking), i))
-    if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(keys), np.concatenate(owners)
+        owner = np.repeat(which, kept[which])
+        filled = np.zeros(len(sizes), np.int64)
+        if len(owner):
+            member = members[np.repeat(at[which] - np.cumsum(kept[which]) + kept[which], kept[which]) + np.arange(len(owner))]
+            group = (member >> np.uint64(10)) * groups[band[owner]].astype(np.uint64) >> np.uint64(_HASH_BITS - 10)
+            edges = np.concatenate([[0], np.flatnonzero((group[1:] != group[:-1]) | (owner[1:] != owner[:-1])) + 1, [len(owner)]])
+            first = edges[:-1]
+            place = words.mixed(band[owner[first]].astype(np.uint64) << np.uint64(32) | group[first])
+            keys.append(words.mixed(_sums(words.mixed(member), edges) ^ place))
+            owners.append(owner[first])
+            filled = np.bincount(owner[first], minlength=len(sizes))
+        hollow.append(which[groups[band[which]] - filled[which] > spare[band[which]]])
+    return keys, owners, np.unique(np.concatenate(hollow))
+
+
+def _widespread(texts: DataFrame, like: Likeness) -> np.ndarray:
+    """Which counters hold far more documents than their like.  N-grams share
+    2^``COUNTERS_BITS`` counters by hash, so the table's size is fixed."""
+    parts, size = 64, (1 << COUNTERS_BITS) // 64
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(parts * size, np.int64)
+        for chunk in words.chunks(batches, "text"):
+            members, _ = _sets(chunk.column("text"), like.ngram)
+            total += np.bincount((members >> np.uint64(_HASH_BITS - COUNTERS_BITS)).astype(np.int64), minlength=len(total))
+        yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array([t.astype(np.uint32).tobytes() for t in np.split(total, parts)], pa.binary())], ["part", "counts"])
+
+    def add(part: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c, np.uint32).astype(np.int64) for c in part.column("counts").to_pylist())
+        return pa.table({"part": part.column("part")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    counted = texts.mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, counts binary").collect()
+    found = {r["part"]: np.frombuffer(r["counts"], np.int64) for r in counted}
+    counts = np.concatenate([found.get(p, np.zeros(size, np.int64)) for p in range(parts)])
+    usual = np.median(counts)
+    return counts > usual + 6 * math.sqrt(usual) + 20
 
 
 def _stars(bucket: pa.Table) -> pa.Table:
     """Links every class with the smallest one that has the same group."""
-    keys, classes = (np.frombuffer(b"".join(bucket.column(c).to_pylist()), t) for c, t in (("keys", np.uint64), ("classes", np.int64)))
+    keys, classes = (np.frombuffer(b"".join(bucket.column(c).to_pylist()), t) for c, t in (("keys", np.uint32), ("classes", np.int64)))
     order = np.lexsort((classes, keys))
     keys, classes = keys[order], classes[order]
     new = np.concatenate([[True], keys[1:] != keys[:-1]])
@@ -190,6 +233,8 @@ def near_duplicates(docs: DataFrame, like: Likeness) -> DataFrame:
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_key"))
 
+    widespread = spark.sparkContext.broadcast(_widespread(keyed.select("text"), like))
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in words.chunks(batches, "text"):
             members, at = _sets(chunk.column("text"), like.ngram)
@@ -199,12 +244,12 @@ def near_duplicates(docs: DataFrame, like: Likeness) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in words.chunks(batches, "text"):
             members, at = _sets(chunk.column("text"), like.ngram)
-            keys, owner = _group_keys(members, at, like)
+            keys, owner = _group_keys(members, at, like, widespread.value)
             bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
             order = np.argsort(bucket, kind="stable")
             keys, classes = keys[order], _set_keys(members, at)[owner[order]]
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-            full = [(b, keys[i:j].tobytes(), classes[i:j].tobytes()) for b, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
+            full = [(b, keys[i:j].astype(np.uint32).tobytes(), classes[i:j].tobytes()) for b, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
             if full:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*full), (pa.int32(), pa.binary(), pa.binary()))], ["bucket", "keys", "classes"])
 
