@@ -10,11 +10,12 @@ its language is rejected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,7 +115,10 @@ def _probabilities(wanted: DataFrame, counts: DataFrame, order: int = ORDER) ->
     return materialize(joined.select("ngram", (own + F.coalesce(F.col("freed") / F.col("total"), F.lit(1.0)) * F.col("p")).alias("p")), "ngram-probabilities")
 
 
-def _score(shard) -> callable:
+def _score(shard: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sums, for each document, the surprise of its n-grams in one shard of the
+    probabilities, and how many these are."""
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, surprise = shard.value
         for chunk in words.chunks(batches, "text"):
