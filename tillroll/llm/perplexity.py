@@ -6,10 +6,16 @@ their contexts and shorter n-grams, which gives the probability of every n-gram
 that occurs in the documents.  The probabilities go to the documents in shards
 of bounded size.  A document whose perplexity lies far above the usual range of
 its language is rejected.
+
+A few insults hardly change the perplexity of a text.  Words that mark toxic
+texts are learnt from labelled documents, and one of them is enough to reject a
+document.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -36,7 +42,10 @@ PRIOR_CHARS = 300
 # times as far as the lower quartile lies below it, and this much at least.
 MARGIN = 4
 LEAST_MARGIN = 0.25
+# How many words may be taken for marks of toxic texts by chance.
+CHANCE_WORDS = 0.1
 
+_WORD = re.compile(r"[^\W\d_]+")
 _MASK = (1 << CHAR_BITS) - 1
 
 
@@ -115,33 +124,71 @@ def _probabilities(wanted: DataFrame, counts: DataFrame, order: int = ORDER) ->
     return materialize(joined.select("ngram", (own + F.coalesce(F.col("freed") / F.col("total"), F.lit(1.0)) * F.col("p")).alias("p")), "ngram-probabilities")
 
 
+def _distinct_words(text: str | None) -> set[str]:
+    return set(_WORD.findall((text or "").lower()))
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word stands, and how many of these are toxic."""
+    for batch in batches:
+        texts: Counter[str] = Counter()
+        toxic: Counter[str] = Counter()
+        for text, flag in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+            found = _distinct_words(text)
+            texts.update(found)
+            if flag:
+                toxic.update(found)
+        yield pa.RecordBatch.from_arrays([pa.array(list(texts), pa.string()), pa.array(texts.values(), pa.int64()), pa.array([toxic[w] for w in texts], pa.int64())], ["word", "n", "toxic"])
+
+
+def toxic_words(docs: DataFrame, toxicity: DataFrame) -> frozenset[str]:
+    """Words that stand mostly in toxic texts, and in more of them than chance
+    explains, by documents whose ``toxic`` (0 or 1) is known.  Copies of a text
+    count once."""
+    known = toxicity.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(broadcast_if_small(known), "doc_id").select("text", "toxic").distinct()
+    counts = materialize(texts.mapInArrow(_count_words, "word string, n long, toxic long").groupBy("word").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")), "words")
+    distinct, usual = counts.agg(F.count("*"), F.sum("toxic") / F.sum("n")).first()
+    if not usual or usual == 1:
+        return frozenset()
+    # Chernoff's bound on the chance that so many of n texts are toxic is exp(-n * divergence).
+    share = F.col("toxic") / F.col("n")
+    divergence = share * F.ln(share / usual) + F.when(share < 1, (1 - share) * F.ln((1 - share) / (1 - usual))).otherwise(0)
+    marks = counts.where((share > max(0.5, usual)) & (F.col("n") * divergence > float(np.log(distinct / CHANCE_WORDS))))
+    return frozenset(r.word for r in marks.select("word").collect())
+
+
 def _score(shard: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Sums, for each document, the surprise of its n-grams in one shard of the
-    probabilities, and how many these are."""
+    probabilities, and how many these are; and whether it has one of the words
+    sent with the shard."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, surprise = shard.value
+        known, surprise, marks = shard.value
         for chunk in words.chunks(batches, "text"):
             code, at = _ngrams(chunk.column("text"))
             place = np.minimum(np.searchsorted(known, code), len(known) - 1)
             here = known[place] == code
             total = [np.concatenate([[0.0], np.cumsum(x)]) for x in (np.where(here, surprise[place], 0), here)]
             sums = [pa.array(t[at[1:]] - t[at[:-1]], pa.float64()) for t in total]
-            yield pa.RecordBatch.from_arrays([*(chunk.column(c) for c in ("doc_id", "row_key", "lang")), *sums], ["doc_id", "row_key", "lang", "surprise", "chars"])
+            toxic = pa.array([bool(marks) and not marks.isdisjoint(_distinct_words(t)) for t in chunk.column("text").to_pylist()], pa.bool_())
+            yield pa.RecordBatch.from_arrays([*(chunk.column(c) for c in ("doc_id", "row_key", "lang")), *sums, toxic], ["doc_id", "row_key", "lang", "surprise", "chars", "toxic"])
 
     return score
 
 
-def rate(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+def rate(docs: DataFrame, trusted: DataFrame, toxicity: DataFrame | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``row_key`` (hash of id and text),
     ``lang``, ``chars``, ``perplexity`` per character; ``steadied``, which
     allows for short texts; ``limit``, the highest accepted ``steadied`` of its
     language, from quantiles of all its documents; and ``accepted``.
 
     ``trusted`` holds the ``doc_id`` of documents known to be good, from which
-    the model is learnt.  A null or empty text has no perplexity and is
-    accepted, as is everything if nothing is trusted.  A null language is a
-    language.  Repeated rows each get their row; other columns are ignored.
+    the model is learnt.  ``toxicity`` (``doc_id, toxic``) tells of some
+    documents whether they are toxic; a text with a word that marks these is not
+    accepted, whatever its perplexity.  A null or empty text has no perplexity
+    and is accepted, as is everything if nothing is trusted and no toxicity
+    known.  A null language is a language.  Repeated rows each get their row; other columns are ignored.
     """
     spark: SparkSession = docs.sparkSession
     keyed = docs.select(F.col("doc_id").cast("long"), "lang", "text", F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_key"))
@@ -150,15 +197,17 @@ def rate(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ngrams = materialize(marked.mapInArrow(_count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n")), "ngrams")
     chances = _probabilities(ngrams.select("ngram"), ngrams.where("n > 0"))
 
+    marks = frozenset() if toxicity is None else toxic_words(docs, toxicity)
+
     shards = -(-chances.count() // SHARD_NGRAMS)
     scored = []
     for i in range(max(1, shards)):
         part = chances.where(F.pmod(F.hash("ngram"), F.lit(max(1, shards))) == i).select("ngram", (-F.ln("p")).cast("float").alias("s")).toArrow().sort_by("ngram")
         known, surprise = (part.column(c).to_numpy() for c in ("ngram", "s"))
-        sent = spark.sparkContext.broadcast((known, surprise) if len(known) else (np.array([-1]), np.zeros(1, np.float32)))
-        scored.append(keyed.mapInArrow(_score(sent), "doc_id long, row_key long, lang string, surprise double, chars double"))
+        sent = spark.sparkContext.broadcast((*((known, surprise) if len(known) else (np.array([-1]), np.zeros(1, np.float32))), frozenset() if i else marks))
+        scored.append(keyed.mapInArrow(_score(sent), "doc_id long, row_key long, lang string, surprise double, chars double, toxic boolean"))
     sums = reduce(DataFrame.unionByName, scored).groupBy("doc_id", "row_key", "lang").agg(
-        (F.sum("surprise") / F.count("*") * len(scored)).alias("surprise"), (F.sum("chars") / F.count("*") * len(scored)).alias("chars"), F.count("*").alias("rows"))
+        (F.sum("surprise") / F.count("*") * len(scored)).alias("surprise"), (F.sum("chars") / F.count("*") * len(scored)).alias("chars"), F.max("toxic").alias("toxic"), F.count("*").alias("rows"))
     sums = materialize(sums.withColumn("copies", F.expr(f"int(rows / {len(scored)})")).drop("rows"), "surprise")
 
     per_char = F.when(F.col("chars") > 0, F.col("surprise") / F.col("chars"))
@@ -171,12 +220,12 @@ def rate(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     judged = sums.join(usual, F.coalesce("lang", F.lit("")) == F.col("language"))
     return judged.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(
         "doc_id", "row_key", "lang", F.col("chars").cast("long").alias("chars"), F.exp(per_char).alias("perplexity"), F.exp(steadied).alias("steadied"),
-        F.exp(limit).alias("limit"), F.coalesce(steadied <= limit, F.lit(True)).alias("accepted"))
+        F.exp(limit).alias("limit"), (~F.col("toxic") & F.coalesce(steadied <= limit, F.lit(True))).alias("accepted"))
 
 
-def keep_accepted(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+def keep_accepted(docs: DataFrame, trusted: DataFrame, toxicity: DataFrame | None = None) -> DataFrame:
     """``docs`` without the rejected documents."""
-    rejected = rate(docs, trusted).where(~F.col("accepted")).select("row_key").distinct()
+    rejected = rate(docs, trusted, toxicity).where(~F.col("accepted")).select("row_key").distinct()
     # Merged at every size: the rejected documents grow with the input.
     return docs.join(rejected.hint("merge"), F.xxhash64(docs["doc_id"].cast("long"), docs["text"]) == F.col("row_key"), "left_anti")
 
@@ -187,6 +236,6 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Rates the documents of ``folder`` by those that are labelled good."""
+    """Rates the documents of ``folder`` by those that are labelled good or toxic."""
     documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
-    return rate(documents, trusted_documents(labels)).drop("row_key")
+    return rate(documents, trusted_documents(labels), labels).drop("row_key")
