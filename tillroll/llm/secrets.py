@@ -41,6 +41,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\U000[0-9A-Fa-f]{5}")
 _BASE64 = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{BASE64_CHARS},}}={{0,2}}")
+# The shortest secret, or encoded one, has twelve ASCII characters: token=abcdef.
+_READABLE = re.compile(rb"[\x20-\x7e]{12}")
 _UNPACKERS = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"x", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ", lzma.LZMADecompressor))
 
 
@@ -95,28 +97,25 @@ def _unescaped(text: str) -> tuple[str, Callable[[int, int], tuple[int, int]]] |
 
 
 def _unpacked(data: bytes) -> Iterator[str]:
-    """The text of compressed or plain bytes, in overlapping pieces; nothing if
-    they don't hold text."""
+    """``data`` as text, if it may hold a secret, and what it unpacks to, in
+    overlapping pieces.  Bytes that are not UTF-8 stand as lone surrogates."""
+    if _READABLE.search(data):
+        yield data.decode(errors="surrogateescape")
     make = next((make for magic, make in _UNPACKERS if data.startswith(magic)), None)
-    decoder, tail = codecs.getincrementaldecoder("utf-8")(), ""
+    if make is None:
+        return
+    unpacker, decoder, tail = make(), codecs.getincrementaldecoder("utf-8")("surrogateescape"), ""
     try:
-        unpacker = make and make()
         while True:
-            piece = unpacker.decompress(data, PIECE_BYTES) if unpacker else data
-            text = tail + decoder.decode(piece)
-            if not (unpacker or text.translate({9: 32, 10: 32, 13: 32}).isprintable()):
-                return
-            if text:
+            piece = unpacker.decompress(data, PIECE_BYTES)
+            if text := tail + decoder.decode(piece):
                 yield text
             tail = text[-OVERLAP_CHARS:]
             data = getattr(unpacker, "unconsumed_tail", b"")
-            if not unpacker or unpacker.eof or not piece:
+            if unpacker.eof or not piece:
                 return
-    except (zlib.error, OSError, EOFError, lzma.LZMAError, UnicodeDecodeError):
-        if make is not None and data.startswith(b"x"):  # plain text may begin with x, too
-            with_text = data.decode(errors="replace")
-            if with_text.isprintable() and "�" not in with_text:
-                yield with_text
+    except (zlib.error, OSError, EOFError, lzma.LZMAError):
+        return
 
 
 def _decoded(run: str) -> bytes:
