@@ -10,7 +10,6 @@ which that layer was decoded.
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import codecs
 import hashlib
@@ -43,6 +42,10 @@ _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}
 _BASE64 = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{BASE64_CHARS},}}={{0,2}}")
 # The shortest secret, or encoded one, has twelve ASCII characters: token=abcdef.
 _READABLE = re.compile(rb"[\x20-\x7e]{12}")
+# The rest of wrapped base64: a line of its characters after a line end, which may be escaped.
+_NEXT_LINE = re.compile(r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t>]*([A-Za-z0-9+/_-]+)((?:={1,2}(?![A-Za-z0-9+/_=-]))?)")
+# How gzip, zlib, bzip2 and xz data begins in base64, at the start or after a prefix such as api/ or id_.
+_PACKED = re.compile(r"(?<![A-Za-z0-9+])(?:H4sI|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r]|Qlpo|[/_]Td6WFo)")
 _UNPACKERS = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"x", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ", lzma.LZMADecompressor))
 
 
@@ -96,20 +99,24 @@ def _unescaped(text: str) -> tuple[str, Callable[[int, int], tuple[int, int]]] |
     return "".join([*parts, text[at:]]), lambda a, b: (place(a)[0], place(b - 1)[1])
 
 
-def _unpacked(data: bytes) -> Iterator[str]:
+def _unpacked(data: bytes) -> Iterator[tuple[str, Callable[[int], int]]]:
     """``data`` as text, if it may hold a secret, and what it unpacks to, in
-    overlapping pieces.  Bytes that are not UTF-8 stand as lone surrogates."""
+    overlapping pieces; each with a function that tells how many bytes of
+    ``data`` its first characters need.  Bytes that are not UTF-8 stand as lone
+    surrogates."""
     if _READABLE.search(data):
-        yield data.decode(errors="surrogateescape")
+        plain = data.decode(errors="surrogateescape")
+        yield plain, lambda end: len(plain[:end].encode(errors="surrogateescape"))
     make = next((make for magic, make in _UNPACKERS if data.startswith(magic)), None)
     if make is None:
         return
-    unpacker, decoder, tail = make(), codecs.getincrementaldecoder("utf-8")("surrogateescape"), ""
+    unpacker, decoder, tail, size = make(), codecs.getincrementaldecoder("utf-8")("surrogateescape"), "", len(data)
     try:
         while True:
             piece = unpacker.decompress(data, PIECE_BYTES)
             if text := tail + decoder.decode(piece):
-                yield text
+                needed = size - len(unpacker.unused_data)
+                yield text, lambda end, needed=needed: needed
             tail = text[-OVERLAP_CHARS:]
             data = getattr(unpacker, "unconsumed_tail", b"")
             if unpacker.eof or not piece:
@@ -118,12 +125,42 @@ def _unpacked(data: bytes) -> Iterator[str]:
         return
 
 
+def _base64_runs(text: str) -> Iterator[tuple[list[str], int, int, int]]:
+    """Base64 in ``text``: its lines, where it starts, where it ends without
+    its last line, and where with it.  Both ends are the same unless the last
+    line may be other text that follows."""
+    at = 0
+    while first := _BASE64.search(text, at):
+        lines, ends, pads = [first[0].rstrip("=")], [first.end()], first[0].count("=")
+        # All lines but the first and the last are equally long.
+        while not pads and (len(lines) < 3 or len(lines[-1]) == len(lines[1])) and (line := _NEXT_LINE.match(text, ends[-1])):
+            if len(lines) > 1 and len(line[1]) > len(lines[1]):
+                break
+            lines.append(line[1])
+            ends.append(line.end())
+            pads = len(line[2])
+        whole = (sum(map(len, lines)) + pads) % 4 == 0 and (pads or len(lines) > 2)
+        at = ends[-1] if len(lines) == 1 or whole else ends[-2]
+        yield lines, first.start(), at, ends[-1]
+
+
 def _decoded(run: str) -> bytes:
-    run = run.rstrip("=").replace("-", "+").replace("_", "/")
-    try:
-        return base64.b64decode(run + "=" * (-len(run) % 4))
-    except binascii.Error:
-        return b""
+    run = run.replace("-", "+").replace("_", "/")
+    run = run[: len(run) - (len(run) % 4 == 1)]
+    return base64.b64decode(run + "=" * (-len(run) % 4))
+
+
+def _base64_layers(text: str) -> Iterator[tuple[str, Callable[[int, int], tuple[int, int]]]]:
+    """What base64 in ``text`` holds, each with a function from its spans to
+    the place of the base64."""
+    for lines, start, sure_end, end in _base64_runs(text):
+        run = "".join(lines)
+        sure = len(run) if sure_end == end else len(run) - len(lines[-1])
+        # Plain text shows from any start in step with it, whatever stands before; packed data only from its own.
+        packed = [m.start() - m.string.count("\n", 0, m.start()) for m in _PACKED.finditer("\n".join(lines))]
+        for skip in sorted({0, 1, 2, 3, *packed}):
+            for layer, needed in _unpacked(_decoded(run[skip:])):
+                yield layer, lambda a, b, skip=skip, needed=needed, start=start, sure=sure, ends=(sure_end, end): (start, ends[skip + -(-needed(b) * 4 // 3) > sure])
 
 
 def scan_layers(text: str) -> list[Span]:
@@ -135,10 +172,7 @@ def scan_layers(text: str) -> list[Span]:
         inner = []
         if ("%" in layer or "\\" in layer) and (plain := _unescaped(layer)):
             inner.append((plain[0], lambda a, b, place=place, back=plain[1]: place(*back(a, b))))
-        for m in _BASE64.finditer(layer):
-            if data := _decoded(m[0]):
-                where = place(m.start(), m.end())
-                inner += [(piece, lambda a, b, where=where: where) for piece in _unpacked(data)]
+        inner += [(piece, lambda a, b, place=place, back=back: place(*back(a, b))) for piece, back in _base64_layers(layer)]
         for deeper, back in inner:
             # Compressed data can unpack to itself: a layer is opened once at each place.
             key = (hashlib.sha256(deeper.encode(errors="surrogatepass")).digest(), back(0, len(deeper)))
