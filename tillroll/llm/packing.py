@@ -7,9 +7,11 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm import token_counts
+
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 # Pieces packed together; a task with more packs them in turns.
 PIECES_AT_ONCE = 100_000
@@ -101,12 +103,8 @@ def pack_documents(sizes: DataFrame, lengths: Sequence[int] = SEQUENCE_LENGTHS)
     return pieces.mapInPandas(place, _PACKED)
 
 
-def text_length(text: Column) -> Column:
-    """Words and punctuation marks of ``text``."""
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{N}]++|[^\p{L}\p{N}\s]"))
-
-
-def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents of ``folder``, measured in words and marks, packed."""
-    documents = spark.read.parquet(f"{folder}/documents.parquet")
-    return pack_documents(documents.select("doc_id", text_length(F.col("text")).alias("length")))
+def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None, cache: str | None = None) -> DataFrame:
+    """The documents of ``folder``, measured in tokens, packed.  ``tokenizer``
+    and ``cache`` are those of ``token_counts.document_tokens``."""
+    counts = token_counts.document_tokens(spark, folder, tokenizer, cache)
+    return pack_documents(counts.select("doc_id", F.col("n_tokens").alias("length")))

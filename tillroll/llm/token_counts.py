@@ -109,10 +109,14 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache: str) -> DataF
     return keyed.join(counted, "digest").select("doc_id", "n_bytes", "n_tokens")
 
 
+def word_tokenizer(path: str | None = None) -> TokenizerFile:
+    """The word-level BPE file at ``path``, by default the one in ``TOKENIZER_DIR``."""
+    return TokenizerFile.read(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), drops_spaces=True)
+
+
 def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None, cache: str | None = None) -> DataFrame:
     """Token counts of the documents in ``folder`` and whether they exceed
-    ``TOKEN_LIMIT``.  ``tokenizer`` defaults to the word-level BPE file in
-    ``TOKENIZER_DIR``, ``cache`` to a new folder."""
-    file = TokenizerFile.read(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), drops_spaces=True)
-    counts = count_tokens(spark.read.parquet(f"{folder}/documents.parquet"), file, cache or new_folder(spark, "token-cache"))
+    ``TOKEN_LIMIT``.  ``tokenizer`` is the path for ``word_tokenizer``,
+    ``cache`` defaults to a new folder."""
+    counts = count_tokens(spark.read.parquet(f"{folder}/documents.parquet"), word_tokenizer(tokenizer), cache or new_folder(spark, "token-cache"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
