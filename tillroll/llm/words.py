@@ -23,6 +23,10 @@ NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
 ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
+#: ASCII letters and everything beyond ASCII.
+LETTERS = ALPHANUMERIC.copy()
+LETTERS[0x30:0x3A] = False
+
 #: Lower-cases A-Z.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
