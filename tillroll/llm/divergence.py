@@ -31,7 +31,7 @@ TOP_TERMS = 50
 UNIT = 1_000_000_000
 ADDED = 5
 # Counts, other than 0, of the vocabulary that one task compares.
-COUNTS_PER_BLOCK = 500_000
+COUNTS_PER_BLOCK = 100_000
 # Sources whose counts order the vocabulary.
 ORDERED_BY = 8
 
