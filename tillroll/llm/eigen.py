@@ -67,6 +67,7 @@ def _residuals(a: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     """What ``x`` lacks to orthogonality, ``a`` between its columns, eigenvalues."""
     off = np.eye(len(a), dtype=HIGH) - _product(x.T, x)
     inner = _product(x.T, _product(a, x))
+    off, inner = (off + off.T) / 2, (inner + inner.T) / 2  # so that a correction for two close values is a turn
     return off, inner, np.diag(inner) / (1 - np.diag(off))
 
 
@@ -94,7 +95,8 @@ def eigenvectors(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         far = np.abs(gaps) > CLOSE * np.maximum(np.abs(change), rounding)
         change = np.where(far, change / np.where(far, gaps, 1), off / 2)
         x = x + _product(x, change)
-        if not close and np.abs(change).max() < np.finfo(float).eps:
+        noise = np.where(far, rounding / np.where(far, np.abs(gaps), 1), 0)
+        if not close and np.all(np.abs(change) <= np.maximum(noise, np.finfo(float).eps)):
             break
     x = _orthogonal(x)
     values = (x * _product(a, x)).sum(0)
