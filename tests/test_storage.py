@@ -3,6 +3,7 @@ manifests, and whole build runs including a stopped and resumed one."""
 
 from __future__ import annotations
 
+import shutil
 from decimal import Decimal
 
 import pytest
@@ -13,7 +14,7 @@ from tillroll.operators import checks
 from tillroll.plans import build, integrity
 from tillroll.schemas import schema_of
 from tillroll.session import new_folder
-from tillroll.sources import model_store
+from tillroll.sources import fingerprint, ledger, model_store
 from tillroll.sources.csv_io import read_csv, write_csv
 
 
@@ -100,9 +101,32 @@ def test_integrity_of_a_build(spark, small_folder):
     assert report["exports_match"] == expected
 
 
-def test_fingerprint_statuses(spark, small_folder):
-    from tillroll.sources import fingerprint, ledger
+def test_a_missing_output_fails_its_check(spark, small_folder, tmp_path):
+    out = new_folder(spark, "build")
+    build.full_build(spark, small_folder, out)
+    root = build.Run.of(spark, out, build.run_id_of(spark, small_folder)).root.removeprefix("file:")
+    for i, (folder, check) in enumerate({
+        "staging_csv": "raw_to_staging_counts",
+        "quarantine_csv": "raw_to_staging_counts",
+        "cleaning_summary": "raw_to_staging_counts",
+        "fact_sales": "staging_to_fact_counts",
+        "model": "model_exists",
+        "model_checks": "model_checks_passed",
+        "core_kpis": "analyses_ran",
+        "exports": "exports_match",
+    }.items()):
+        copy = shutil.copytree(root, tmp_path / str(i), ignore=lambda _, names: {folder} & set(names))
+        report = {r.check_name: r.status for r in integrity.artifact_integrity(spark, str(copy)).collect()}
+        assert len(report) == 8 and report[check] == "FAIL", folder
+
+
+def test_stages_that_a_build_does_not_reach_count_nothing(spark, small_folder):
+    expected = spark.createDataFrame([("missing.xlsx", "00")], fingerprint.EXPECTED_DIGESTS_SCHEMA)
+    summary = build.full_build(spark, small_folder, new_folder(spark, "build"), build.BuildOptions(expected_digests=expected))
+    assert summary.first() == ("FAILED", 0, 0, 0, 0, 0, 0, 0)
 
+
+def test_fingerprint_statuses(spark, small_folder):
     files = ledger.workbook_files(spark, small_folder)
     first = fingerprint.source_fingerprint(files).first()
     expected = spark.createDataFrame(

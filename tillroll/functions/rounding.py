@@ -1,9 +1,8 @@
 """Rounding and division helpers for reported figures.
 
 Money is summed exactly as decimals and rounded half away from zero only at
-the end.  Ratios are computed in double precision and rounded by scaling,
-``round(x * 10^n) / 10^n``, which gives the same digits as common SQL engines
-for values that sit next to a rounding tie.  Division by zero yields null.
+the end.  So are ratios, which are divided exactly.  Division by zero yields
+null.
 """
 
 from __future__ import annotations
@@ -22,13 +21,19 @@ def ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
-def round_double(c: Column, places: int) -> Column:
-    scale = float(10**places)
-    return (F.round(c * F.lit(scale), 0) / F.lit(scale)).cast("double")
-
-
 def rounded_ratio(num: Column, den: Column, places: int = 6) -> Column:
-    return round_double(ratio(num, den), places)
+    """``num / den`` as double, rounded half away from zero to ``places`` digits.
+    Both are whole numbers or decimals with at most 4 places; the division is
+    exact, so that ties are seen, for results of up to 18 digits.  Null when
+    ``den`` is 0 or null."""
+
+    def units(c: Column, scale: int) -> Column:
+        return (c.cast("decimal(34,4)") * F.lit(scale)).cast("decimal(38,0)")
+
+    top, below = units(num, 2 * 10 ** (4 + places)), F.abs(units(den, 10**4))
+    half_up = F.call_function("div", F.abs(top) + below, (below * F.lit(2)).cast("decimal(38,0)"))
+    sign = F.signum(top.cast("double")) * F.signum(den.cast("double"))
+    return F.when(den != 0, (half_up.cast("double") / F.lit(float(10**places))) * sign)
 
 
 def exact_mean(total: str, count: str, places: int = 2) -> Column:

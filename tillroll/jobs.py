@@ -95,8 +95,7 @@ def valid_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaning_summary(spark: SparkSession, folder: str) -> DataFrame:
-    r = raw(spark, folder)
-    return cleaning.cleaning_summary(r, cleaning.staging_clean(r))
+    return cleaning.cleaning_summary(cleaning.staging_with_copies(raw(spark, folder)))
 
 
 def status_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,15 +300,15 @@ def measure_parity(spark: SparkSession, folder: str) -> DataFrame:
 def _model_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The seven model tables; staging is stored once and every table is
     derived from the stored copy."""
-    r = raw(spark, folder)
-    st = materialize(cleaning.staging_clean(r), "staging")
+    st = materialize(cleaning.staging_with_copies(raw(spark, folder)), "staging")
     s = star_ops.build_star(cleaning.valid_sales(st))
-    audit = cleaning.cleaning_audit(cleaning.cleaning_summary(r, st))
-    return {"cleaning_audit": audit, "staging_clean": st, **s.tables()}
+    audit = cleaning.cleaning_audit(cleaning.cleaning_summary(st))
+    return {"cleaning_audit": audit, "staging_clean": st.drop("copies", "quarantined"), **s.tables()}
 
 
 def model_checks(spark: SparkSession, folder: str) -> DataFrame:
     t = _model_tables(spark, folder)
+    t["fact_sales"] = materialize(t["fact_sales"], "fact_sales")  # several checks read it
     return checks.model_checks(t["cleaning_audit"], t["staging_clean"], model_store.star_of(t))
 
 
@@ -327,10 +326,9 @@ def table_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def baseline_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    r = raw(spark, folder)
-    st = materialize(cleaning.staging_clean(r), "staging")
+    st = materialize(cleaning.staging_with_copies(raw(spark, folder)), "staging")
     return reconcile.baseline_reconciliation(
-        cleaning.cleaning_summary(r, st), star_ops.build_star(cleaning.valid_sales(st))
+        cleaning.cleaning_summary(st), star_ops.build_star(cleaning.valid_sales(st))
     )
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.parse import parse_decimal_columns, parse_timestamp
@@ -79,11 +79,15 @@ def normalized_lines(raw: DataFrame) -> DataFrame:
 
 
 def keep_first(normalized: DataFrame) -> DataFrame:
-    """First copy of every group of equal business values.  Planned as a
-    per-partition top-1 before the shuffle, so a hot group is cut down on the
-    map side."""
-    w = Window.partitionBy(*BUSINESS_COLUMNS).orderBy(*FIRST_COPY_ORDER)
-    return normalized.withColumn("_copy", F.row_number().over(w)).where("_copy = 1").drop("_copy")
+    """First copy of every group of equal business values, and how many
+    ``copies`` there are.  An aggregate, so a hot group is cut down to one row a
+    task before the shuffle."""
+    first = F.struct(*FIRST_COPY_ORDER, "source_sheet", "source_line_id")
+    return (
+        normalized.groupBy(*BUSINESS_COLUMNS)
+        .agg(F.min(first).alias("_first"), F.count(F.lit(1)).alias("copies"))
+        .select("_first.*", *BUSINESS_COLUMNS, "copies")
+    )
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
@@ -145,13 +149,14 @@ def staging_clean(raw: DataFrame) -> DataFrame:
     return classify(keep_first(normalize(raw)))
 
 
-def staging_with_quarantine(raw: DataFrame) -> DataFrame:
-    """:func:`staging_clean` with a column ``quarantined``: lines that the model
+def staging_with_copies(raw: DataFrame) -> DataFrame:
+    """:func:`staging_clean` with two columns for a build: ``copies``, the raw
+    lines that each line stands for, and ``quarantined``: lines that the model
     cannot hold, as they have no valid time or a fractional quantity, which
     staging rounds.  None of them is a sale."""
     fractional = F.coalesce(F.col("quantity") % 1 != 0, F.lit(False))
     kept = keep_first(normalize(raw)).withColumn("quarantined", F.col("invoice_timestamp").isNull() | fractional)
-    return classify(kept, ("quarantined",))
+    return classify(kept, ("copies", "quarantined"))
 
 
 def valid_sales(staging: DataFrame) -> DataFrame:
@@ -180,12 +185,13 @@ def dedupe_keep_first(raw: DataFrame) -> DataFrame:
     return removed_copies(norm, keep_first(norm))
 
 
-def cleaning_summary(raw: DataFrame, staging: DataFrame) -> DataFrame:
+def cleaning_summary(staging: DataFrame) -> DataFrame:
     """One row of input, duplicate, staging, sale and flag counts, the sales
-    period and exact sales revenue.  Duplicates are counted among the raw lines,
-    not taken from the size of ``staging``, so that lines lost in cleaning show."""
+    period and exact sales revenue, from :func:`staging_with_copies`."""
     sale = F.col("record_status") == SALE
-    stage = staging.agg(
+    return staging.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("starting_row_count"),
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("duplicate_rows_removed"),
         F.count(F.lit(1)).alias("cleaned_staging_row_count"),
         F.count_if(sale).alias("analytical_sales_row_count"),
         F.count_if(~sale).alias("excluded_from_analytical_sales"),
@@ -200,12 +206,6 @@ def cleaning_summary(raw: DataFrame, staging: DataFrame) -> DataFrame:
         F.max(F.when(sale, F.col("invoice_timestamp"))).alias("sales_date_max"),
         F.sum(F.when(sale, F.col("line_revenue"))).cast("decimal(38,4)").alias("sales_revenue"),
     )
-    groups = normalize(raw).groupBy(*BUSINESS_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    start = groups.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).alias("starting_row_count"),
-        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("duplicate_rows_removed"),
-    )
-    return start.crossJoin(stage)
 
 
 def status_counts(staging: DataFrame) -> DataFrame:

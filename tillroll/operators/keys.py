@@ -1,62 +1,43 @@
 """Surrogate keys and checked dimension lookups.
 
 Dense keys 1..N in ascending code-point order of a natural key are assigned
-without a single-task global sort: the distinct values are split into ordered
-buckets at boundaries sampled once (and fixed as literals, so every plan
-branch sees the same buckets), numbered inside each bucket, and shifted by
-the running total of the smaller buckets.  Spark compares strings by UTF-8
-bytes, which is code-point order.
+without a single-task global sort: the distinct values are dealt into ordered
+ranges, which are stored so that every later step sees the same ones, numbered
+inside each range, and shifted by the running total of the smaller ranges.
+Spark compares strings by UTF-8 bytes, which is code-point order.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.session import BROADCAST_MAX_ROWS, materialize
 
 # Target number of distinct values numbered by one task.
 KEYS_PER_BUCKET = 1_000_000
-_SAMPLES_PER_BUCKET = 32
-
-
-def _bucket_expr(col: str, bounds: list[str]) -> Column:
-    if not bounds:
-        return F.lit(0)
-    return reduce(lambda a, b: a + b, [(F.col(col) >= F.lit(b)).cast("int") for b in bounds])
-
-
-def _sample_bounds(values: DataFrame, col: str, n: int, per_bucket: int) -> list[str]:
-    buckets = math.ceil(n / per_bucket)
-    if buckets <= 1:
-        return []
-    fraction = min(1.0, _SAMPLES_PER_BUCKET * buckets / n)
-    sample = sorted(r[0] for r in values.select(col).sample(False, fraction, seed=17).collect())
-    if not sample:
-        return []
-    picks = {sample[min(len(sample) - 1, (i * len(sample)) // buckets)] for i in range(1, buckets)}
-    return sorted(picks)
 
 
 def dense_keys(
     values: DataFrame, col: str, key: str, per_bucket: int = KEYS_PER_BUCKET, n: int | None = None
 ) -> DataFrame:
     """Add ``key`` = 1..N to ``values`` (one row per distinct non-null
-    ``col``) in ascending order of ``col``.  ``values`` is counted, sampled for
-    bucket boundaries when it needs more than one bucket, and numbered; it is
-    stored first, unless its row count ``n`` is given, in which case it should be
-    cheap and deterministic to recompute (an aggregate of a stored table)."""
+    ``col``) in ascending order of ``col``.  ``values`` is stored first, unless its
+    row count ``n`` is given and one task can number them, in which case it should
+    be cheap and deterministic to recompute (an aggregate of a stored table)."""
     if n is None:
         values = materialize(values, "keys")
         n = values.count()
-    bounds = _sample_bounds(values, col, n, per_bucket)
-    numbered = values.withColumn("_bucket", _bucket_expr(col, bounds)).withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(col))
-    )
-    # One row per bucket: a table of at most len(bounds) + 1 rows.
+    buckets = math.ceil(n / per_bucket)
+    if buckets > 1:
+        ranged = values.repartitionByRange(buckets, col)
+        bucketed = materialize(ranged.withColumn("_bucket", F.spark_partition_id()), "ranged-keys")
+    else:
+        bucketed = values.withColumn("_bucket", F.lit(0))
+    numbered = bucketed.withColumn("_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(col)))
+    # One row per range, so one for about a million keys.
     offsets = (
         numbered.groupBy("_bucket")
         .agg(F.count(F.lit(1)).alias("_n"))

@@ -179,17 +179,13 @@ def full_build(spark: SparkSession, folder: str, out: str, options: BuildOptions
     if published(spark, out, run_id):
         return read_summary(spark, out, run_id)
     run = Run.of(spark, out, run_id, opts.stop_after)
-    counts: dict[str, int | None] = {}
+    counts = dict.fromkeys(("source_rows", "staging_rows", "fact_rows", "checks_passed", "checks_failed"), 0)  # until reached
 
     def finish(status: str, analyses_written: int = 0, exports_written: int = 0) -> DataFrame:
         summary = _summary(
             spark,
             status=status,
-            source_rows=counts.get("source_rows"),
-            staging_rows=counts.get("staging_rows"),
-            fact_rows=counts.get("fact_rows"),
-            checks_passed=counts.get("checks_passed"),
-            checks_failed=counts.get("checks_failed"),
+            **counts,
             analyses_written=analyses_written,
             exports_written=exports_written,
         )
@@ -232,19 +228,19 @@ def full_build(spark: SparkSession, folder: str, out: str, options: BuildOptions
             run.json("profile", name, df)
         run.mark("profile")
     if not run.done("clean"):
-        held = run.parquet("clean", "staging", cleaning.staging_with_quarantine(raw))
-        staged = held.drop("quarantined")
-        run.json("clean", "cleaning_summary", cleaning.cleaning_summary(raw, staged))
+        held = run.parquet("clean", "staging", cleaning.staging_with_copies(raw))
+        staged = held.drop("copies", "quarantined")
+        run.json("clean", "cleaning_summary", cleaning.cleaning_summary(held))
         run.json("clean", "status_counts", cleaning.status_counts(staged))
         write_csv(staged, run.path("clean", "staging_csv"), compression="gzip")
         rejects = staged.where(F.col("record_status") != cleaning.SALE)
         write_csv(rejects, run.path("clean", "rejects_csv"), compression="gzip")
-        quarantined = held.where("quarantined").drop("quarantined")
+        quarantined = held.where("quarantined").drop("copies", "quarantined")
         write_csv(quarantined, run.path("clean", "quarantine_csv"), compression="gzip")
         run.mark("clean")
     # The model and its audit leave out the quarantined lines.
     held = spark.read.parquet(run.path("clean", "work", "staging"))
-    staged = held.where("not quarantined").drop("quarantined")
+    staged = held.where("not quarantined").drop("copies", "quarantined")
     summary = run.report("clean", "cleaning_summary", CLEANING_SUMMARY_SCHEMA)
     left_out = F.lit(held.where("quarantined").count())
     audit = cleaning.cleaning_audit(
