@@ -15,7 +15,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import analyses, checks, cleaning, customers, measures, profiling, reconcile
+from tillroll.operators import analyses, checks, cleaning, customers, forecast, measures, profiling, reconcile, returns
 from tillroll.operators import star as star_ops
 from tillroll.plans import build, integrity, reanalysis
 from tillroll.session import materialize, new_folder
@@ -114,6 +114,10 @@ def rejects_by_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.rejects_by_sheet(staging(spark, folder))
 
 
+def reversed_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return returns.reversed_sales(materialize(staging(spark, folder), "staging"))
+
+
 # ---- profiling -----------------------------------------------------------------
 
 
@@ -263,6 +267,10 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return customers.products_bought_together(star(spark, folder))
 
 
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.demand_forecast(valid_sales(spark, folder))
+
+
 # ---- dashboard -----------------------------------------------------------------
 
 
