@@ -14,15 +14,19 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import analyses, checks, cleaning, customers, forecast, measures, profiling, reconcile, returns
 from tillroll.operators import star as star_ops
-from tillroll.plans import build, integrity, reanalysis
+from tillroll.plans import build, integrity, reanalysis, refresh
 from tillroll.session import materialize, new_folder
 from tillroll.sources import contract, fingerprint, ledger, model_store
 from tillroll.sources.csv_io import read_csv, write_csv
 from tillroll.schemas import schema_of
 
+# The sheets that arrive after the others.
+LATE_SHEET = "Adjustments"
+
 # Slicers used by the sliced dashboard jobs: calendar year 2022 in the three
 # countries a sales manager looks at first.
 DASHBOARD_SLICERS = measures.Slicers(
@@ -308,10 +312,7 @@ def measure_parity(spark: SparkSession, folder: str) -> DataFrame:
 def _model_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The seven model tables; staging is stored once and every table is
     derived from the stored copy."""
-    st = materialize(cleaning.staging_with_copies(raw(spark, folder)), "staging")
-    s = star_ops.build_star(cleaning.valid_sales(st))
-    audit = cleaning.cleaning_audit(cleaning.cleaning_summary(st))
-    return {"cleaning_audit": audit, "staging_clean": st.drop("copies", "quarantined"), **s.tables()}
+    return refresh.model_tables(materialize(cleaning.staging_with_copies(raw(spark, folder)), "staging"))
 
 
 def model_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,6 +372,21 @@ def star_export(spark: SparkSession, folder: str) -> DataFrame:
     return model_store.star_export(spark, root, new_folder(spark, "export"))
 
 
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the model without the adjustment sheets, which come late, brings
+    them in and returns the months that this restated."""
+    root = new_folder(spark, "model")
+    late = F.col("source_sheet") == LATE_SHEET
+    refresh.store_model(raw(spark, folder).where(~late), root)
+    before = model_store.read_table(spark, root, "fact_sales")
+    refresh.refresh_model(raw(spark, folder).where(late), root)
+    return refresh.restated_months(before, model_store.read_table(spark, root, "fact_sales"))
+
+
+def model_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.model_with_manifest(spark, folder, new_folder(spark, "model"))
+
+
 # ---- whole runs ----------------------------------------------------------------
 
 

@@ -90,6 +90,17 @@ def keep_first(normalized: DataFrame) -> DataFrame:
     )
 
 
+def merge_kept(*kept: DataFrame) -> DataFrame:
+    """:func:`keep_first` of all lines, from its results for parts of them."""
+    first = F.struct(*FIRST_COPY_ORDER, "source_sheet", "source_line_id")
+    return (
+        reduce(DataFrame.unionByName, kept)
+        .groupBy(*BUSINESS_COLUMNS)
+        .agg(F.min(first).alias("_first"), F.sum("copies").alias("copies"))
+        .select("_first.*", *BUSINESS_COLUMNS, "copies")
+    )
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
@@ -150,13 +161,18 @@ def staging_clean(raw: DataFrame) -> DataFrame:
 
 
 def staging_with_copies(raw: DataFrame) -> DataFrame:
-    """:func:`staging_clean` with two columns for a build: ``copies``, the raw
-    lines that each line stands for, and ``quarantined``: lines that the model
-    cannot hold, as they have no valid time or a fractional quantity, which
-    staging rounds.  None of them is a sale."""
+    """:func:`classify_with_copies` of raw lines."""
+    return classify_with_copies(keep_first(normalize(raw)))
+
+
+def classify_with_copies(kept: DataFrame) -> DataFrame:
+    """Staging lines with two columns for a build: ``copies``, the raw lines that
+    each line stands for, and ``quarantined``: lines that the model cannot hold, as
+    they have no valid time or a fractional quantity, which staging rounds.  None of
+    them is a sale."""
     fractional = F.coalesce(F.col("quantity") % 1 != 0, F.lit(False))
-    kept = keep_first(normalize(raw)).withColumn("quarantined", F.col("invoice_timestamp").isNull() | fractional)
-    return classify(kept, ("copies", "quarantined"))
+    quarantined = F.col("invoice_timestamp").isNull() | fractional
+    return classify(kept.withColumn("quarantined", quarantined), ("copies", "quarantined"))
 
 
 def valid_sales(staging: DataFrame) -> DataFrame:

@@ -29,13 +29,21 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
+def _committed_loads(spark: SparkSession, root: str) -> list[str]:
+    base = f"{root.rstrip('/')}/loads"
+    return [f"{base}/{n}" for n in child_names(spark, base) if write_done(spark, f"{base}/{n}/_committed")]
+
+
+def has_model(spark: SparkSession, root: str) -> bool:
+    return bool(_committed_loads(spark, root))
+
+
 def current_load(spark: SparkSession, root: str) -> str:
     """Folder of the newest committed load under the model folder ``root``."""
-    base = f"{root.rstrip('/')}/loads"
-    committed = [n for n in child_names(spark, base) if write_done(spark, f"{base}/{n}/_committed")]
+    committed = _committed_loads(spark, root)
     if not committed:
         raise FileNotFoundError(f"no committed model under {root}")
-    return f"{base}/{committed[-1]}"
+    return committed[-1]
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -68,21 +76,31 @@ def count_rows(spark: SparkSession, root: str, tables: list[str]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def load_model(tables: dict[str, DataFrame], root: str, source: str | None = None) -> DataFrame:
+def load_model(
+    tables: dict[str, DataFrame], root: str, source: str | None = None, beside: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """Check the declared constraints, then replace all seven tables under
     ``root``; returns each stored table's row count, read back.  ``source``, a
-    digest of what the tables were made from, is stored with them."""
+    digest of what the tables were made from, and the tables ``beside`` are
+    published with them."""
     typed = {t: cast_to(tables[t], t) for t in MODEL_TABLES}
     require_constraints(table_constraints(typed))
     spark = next(iter(typed.values())).sparkSession
     load = f"{root.rstrip('/')}/loads/{new_version_id()}"
     for t in MODEL_TABLES:
         typed[t].write.parquet(table_path(load, t))
+    for name, df in (beside or {}).items():
+        df.write.parquet(table_path(load, name))
     marker = spark.createDataFrame([(source,)], "source string")
     marker.coalesce(1).write.option("ignoreNullFields", "false").json(f"{load}/_committed")
     return count_rows(spark, root, MODEL_TABLES)
 
 
+def read_beside(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table that the current load was stored with."""
+    return spark.read.parquet(table_path(current_load(spark, root), name))
+
+
 def model_source(spark: SparkSession, root: str) -> str | None:
     """The ``source`` that the current load was stored with."""
     return spark.read.schema("source string").json(f"{current_load(spark, root)}/_committed").first()["source"]
