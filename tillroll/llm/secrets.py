@@ -31,8 +31,10 @@ KINDS = ("assign", "access", "hex")
 
 # The shortest base64 run that is decoded: twelve bytes.
 BASE64_CHARS = 16
-# Unpacked data is read in pieces that overlap by as much as a secret may span.
-PIECE_BYTES, OVERLAP_CHARS = 4 << 20, 4096
+# Unpacked data is read in pieces.  A piece ends before a run of characters that may
+# go on in the next one, such as base64; only a longer run than RUN_CHARS is cut.
+# Pieces overlap by as much as may stand between the name of a secret and its value.
+PIECE_BYTES, RUN_CHARS, OVERLAP_CHARS = 4 << 20, 32 << 20, 4096
 MASK = "[removed]"
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -46,6 +48,8 @@ _READABLE = re.compile(rb"[\x20-\x7e]{12}")
 _NEXT_LINE = re.compile(r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t>]*([A-Za-z0-9+/_-]+)((?:={1,2}(?![A-Za-z0-9+/_=-]))?)")
 # How gzip, zlib, bzip2 and xz data begins in base64, at the start or after a prefix such as api/ or id_.
 _PACKED = re.compile(r"(?<![A-Za-z0-9+])(?:H4sI|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r]|Qlpo|[/_]Td6WFo)")
+# A run at the end of a text that is read backwards: secrets, base64 with its line ends, escapes.
+_LAST_RUN = re.compile(r"(?:[A-Za-z0-9+/_.=%\\-]++|[ \t>]*+\n\r?)*+")
 _UNPACKERS = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"x", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ", lzma.LZMADecompressor))
 
 
@@ -110,19 +114,22 @@ def _unpacked(data: bytes) -> Iterator[tuple[str, Callable[[int], int]]]:
     make = next((make for magic, make in _UNPACKERS if data.startswith(magic)), None)
     if make is None:
         return
-    unpacker, decoder, tail, size = make(), codecs.getincrementaldecoder("utf-8")("surrogateescape"), "", len(data)
-    try:
-        while True:
+    unpacker, decoder, text, size = make(), codecs.getincrementaldecoder("utf-8")("surrogateescape"), "", len(data)
+    whole = lambda end: size - len(unpacker.unused_data)
+    more = True
+    while more:
+        try:
             piece = unpacker.decompress(data, PIECE_BYTES)
-            if text := tail + decoder.decode(piece):
-                needed = size - len(unpacker.unused_data)
-                yield text, lambda end, needed=needed: needed
-            tail = text[-OVERLAP_CHARS:]
-            data = getattr(unpacker, "unconsumed_tail", b"")
-            if unpacker.eof or not piece:
-                return
-    except (zlib.error, OSError, EOFError, lzma.LZMAError):
-        return
+        except (zlib.error, OSError, EOFError, lzma.LZMAError):
+            piece = b""
+        data = getattr(unpacker, "unconsumed_tail", b"")
+        more = bool(piece) and not unpacker.eof
+        text += decoder.decode(piece)
+        run = len(_LAST_RUN.match(text[::-1])[0]) if more else 0
+        end = len(text) - (run if run < RUN_CHARS else 0)
+        if end > OVERLAP_CHARS or not more:
+            yield text[:end], whole
+            text = text[max(0, end - OVERLAP_CHARS) :]
 
 
 def _base64_runs(text: str) -> Iterator[tuple[list[str], int, int, int]]:
