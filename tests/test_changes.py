@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import HEADERS_SCHEMA, LEDGER_SCHEMA, REQUIRED, ledger
-from tillroll.operators import cleaning, forecast, returns
+from tillroll.operators import cleaning, dashboard_store, forecast, returns
+from tillroll.operators.measures import Slicers, dashboard_sliced
+from tillroll.operators.star import build_star
 from tillroll.plans import csv_build, refresh
 from tillroll.schemas import MODEL_TABLES, schema_of
 from tillroll.session import materialize, new_folder
@@ -164,6 +166,29 @@ def test_a_changed_workbook_gives_a_new_model(spark):
     assert (first[0].raw_lines, first[0].sale_lines, first[0].sale_revenue) == (lines.count(), *facts)
 
 
+# ---- dashboard store
+
+
+def test_the_dashboard_store_answers_like_the_sales(spark):
+    rows = made_up_lines(300, 5)
+    rows = [(*r[:-1], ("UK", "France", "Eire")[i % 3]) for i, r in enumerate(rows)]
+    lines, headers = ledger(spark, rows)
+    star = build_star(cleaning.valid_sales(materialize(cleaning.staging_clean(raw_lines(lines, headers)))))
+    path = new_folder(spark, "dashboard")
+    dashboard_store.store_dashboard(star, path)
+    store = spark.read.parquet(path)
+    for slicers in (Slicers(), Slicers(date(2022, 1, 31), date(2022, 2, 27), ("UK", "Eire")), Slicers(countries=("Nowhere",))):
+        assert dashboard_store.answer(store, slicers).collect() == dashboard_sliced(star, slicers).collect()
+    ranges = dashboard_store.month_ranges(store).collect()
+    months = sorted({r.first_month for r in ranges})
+    assert len(months) > 2 and len(ranges) == len({r[:3] for r in ranges})
+    for r in ranges:
+        if r.country in (None, "France"):
+            following = (r.last_month + timedelta(days=31)).replace(day=1)
+            slicers = Slicers(r.first_month, following - timedelta(days=1), r.country and (r.country,))
+            assert tuple(dashboard_store.answer(store, slicers).first()) == tuple(r)[3:]
+
+
 # ---- CSV exports
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import analyses, checks, cleaning, customers, forecast, measures, profiling, reconcile, returns
+from tillroll.operators import dashboard_store as dashboards
 from tillroll.operators import star as star_ops
 from tillroll.plans import build, integrity, reanalysis, refresh
 from tillroll.session import materialize, new_folder
@@ -302,6 +303,13 @@ def dashboard_top_customers(spark: SparkSession, folder: str) -> DataFrame:
     return measures.dashboard_top_customers(star(spark, folder), DASHBOARD_SLICERS)
 
 
+def dashboard_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the dashboard and answers every country and range of months from it."""
+    path = new_folder(spark, "dashboard")
+    dashboards.store_dashboard(star(spark, folder), path)
+    return dashboards.month_ranges(spark.read.parquet(path))
+
+
 def measure_parity(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.measure_parity(star(spark, folder))
 
