@@ -100,7 +100,8 @@ def pack_documents(sizes: DataFrame, lengths: Sequence[int] = SEQUENCE_LENGTHS)
         if held:
             yield packed()
 
-    return pieces.mapInPandas(place, _PACKED)
+    # In a fixed order, so that a task that runs again places its pieces alike.
+    return pieces.sortWithinPartitions("doc_id", "piece", "length").mapInPandas(place, _PACKED)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None, cache: str | None = None) -> DataFrame:
