@@ -3,10 +3,10 @@
 ``write_archives`` stores pages as WARC records, each compressed on its own, in
 files on any file system that Arrow reaches by URI.  A payload is stored once;
 other captures of it are revisit records.  ``index_captures`` sorts the captures
-by URL key (the host reversed) into compressed blocks.  ``locate`` finds the
-captures of given URLs: binary search over the parts of the index, over the
-first keys of a part's blocks, and in a block.  ``read_records`` then reads just
-those ranges of the archives.
+by URL key (the host reversed) into compressed blocks with a sparse directory.
+``locate`` finds the captures of given URLs: binary search over the parts of the
+index and over a part's directory tells which blocks to read.  ``read_records``
+then reads just those ranges of the archives.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ import uuid
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +31,9 @@ from tillroll.session import materialize, new_folder
 # Payloads of fewer bytes are stored every time.
 MIN_REVISIT_BYTES = 0
 ARCHIVE_BYTES = 1 << 30
+# Captures in a block of the index, and blocks in a part of it.
 BLOCK_LINES = 3000
+PART_BLOCKS = 1000
 # Ranges of an archive that one group of reads covers.
 READ_SPAN = 32 << 20
 
@@ -107,59 +110,92 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     return materialize(captures.mapInArrow(write, _CAPTURES), "captures")
 
 
-def index_captures(captures: DataFrame) -> DataFrame:
-    """The stored index: one row per block of ``BLOCK_LINES`` sorted captures,
-    with its part of the index and its first and last key."""
+def _packed(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_file(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
 
-    def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = pd.DataFrame()
-        part = uuid.uuid4().hex
 
-        def block(lines: pd.DataFrame) -> pd.DataFrame:
-            table = pa.Table.from_pandas(lines, preserve_index=False)
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_file(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-                writer.write_table(table)
-            return pd.DataFrame({"part": [part], "first_key": lines["url_key"].iloc[0], "last_key": lines["url_key"].iloc[-1], "block": [sink.getvalue().to_pybytes()]})
+def _read_packed(file: pa.NativeFile, offset: int, size: int) -> pa.Table:
+    return pa.ipc.open_file(file.read_at(size, offset)).read_all()
 
-        for frame in frames:
-            held = pd.concat([held, frame.astype({"page_id": "Int64"})], ignore_index=True)
-            while len(held) >= BLOCK_LINES:
-                yield block(held[:BLOCK_LINES])
-                held = held[BLOCK_LINES:]
-        if len(held):
-            yield block(held)
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of ``batches``, ``BLOCK_LINES`` at a time."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        while sum(map(len, held)) >= BLOCK_LINES:
+            lines = pa.Table.from_batches(held)
+            yield lines[:BLOCK_LINES]
+            held = lines[BLOCK_LINES:].to_batches()
+    if sum(map(len, held)):
+        yield pa.Table.from_batches(held)
+
+
+def index_captures(captures: DataFrame, folder: str) -> DataFrame:
+    """Writes the index of ``captures`` into new files in ``folder``.  Each file
+    is a part of the index: up to ``PART_BLOCKS`` blocks of sorted captures, then
+    the directory of their first and last keys.  Returns one row per part: its
+    file, first and last key, and the range of its directory."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(folder)
+        store.create_dir(root, recursive=True)
+        blocks = _blocks(batches)
+        for first in blocks:
+            part, directory, offset = f"{uuid.uuid4().hex}.idx", [], 0
+            with store.open_output_stream(f"{root}/{part}", compression=None) as file:
+                for block in chain([first], islice(blocks, PART_BLOCKS - 1)):
+                    packed, keys = _packed(block), block.column("url_key")
+                    file.write(packed)
+                    directory.append({"first_key": keys[0].as_py(), "last_key": keys[-1].as_py(), "offset": offset, "size": len(packed)})
+                    offset += len(packed)
+                packed = _packed(pa.Table.from_pylist(directory))
+                file.write(packed)
+            yield pa.RecordBatch.from_pylist([{"part": part, "first_key": directory[0]["first_key"], "last_key": directory[-1]["last_key"], "offset": offset, "size": len(packed)}])
 
     ordered = captures.repartitionByRange("url_key", "archive", "offset").sortWithinPartitions(F.encode("url_key", "utf-8"), "archive", "offset")
-    return materialize(ordered.mapInPandas(blocks, "part string, first_key string, last_key string, block binary"), "capture-index")
+    return materialize(ordered.mapInArrow(write, "part string, first_key string, last_key string, offset long, size long"), "capture-index")
 
 
-def locate(index: DataFrame, urls: DataFrame) -> DataFrame:
-    """The captures of every distinct ``url``: URL key, page, archive, range."""
+def locate(index: DataFrame, urls: DataFrame, folder: str) -> DataFrame:
+    """The captures of every distinct ``url``: URL key, page, archive, range.
+    Of the index files in ``folder`` only the directories and blocks that can
+    hold one of the URLs are read."""
     spark: SparkSession = index.sparkSession
-    # One row per part of the index, which are as many as the tasks that wrote it.
-    parts = index.groupBy("part").agg(F.min("first_key").alias("first"), F.max("last_key").alias("last")).toPandas().sort_values(["first", "last"])
-    firsts, lasts, names = (spark.sparkContext.broadcast(parts[c].tolist()) for c in ("first", "last", "part"))
-
-    def route(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:  # a key with very many captures can go on through several parts
-            rows = [(names.value[i], key) for key in frame["url_key"] for i in range(bisect_left(lasts.value, key), bisect_right(firsts.value, key))]
-            yield pd.DataFrame(rows, columns=["part", "url_key"])
-
-    def look_up(keys: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
-        blocks = blocks.sort_values(["first_key", "last_key"])
-        first, last, wanted, found = blocks["first_key"].tolist(), blocks["last_key"].tolist(), {}, []
-        for key in keys["url_key"]:
-            for i in range(bisect_left(last, key), bisect_right(first, key)):
-                wanted.setdefault(i, []).append(key)
-        for i, inside in wanted.items():
-            lines = pa.ipc.open_file(blocks["block"].iloc[i]).read_all().to_pandas()
-            in_order = lines["url_key"].tolist()
-            found += [lines[bisect_left(in_order, key) : bisect_right(in_order, key)] for key in inside]
-        return pd.concat(found) if found else pd.DataFrame(columns=["url_key", "page_id", "archive", "offset", "size"])
-
-    keys = urls.select(url_key(F.col("url")).alias("url_key")).distinct().mapInPandas(route, "part string, url_key string")
-    return keys.groupBy("part").cogroup(index.groupBy("part")).applyInPandas(look_up, _CAPTURES)
+    # One row for each part of the index, which stands for millions of captures.
+    parts = index.toPandas().sort_values(["first_key", "last_key"])
+    sent = spark.sparkContext.broadcast({c: parts[c].tolist() for c in parts})
+
+    def among(ranges: dict[str, list], key: str) -> range:
+        """A key with very many captures can go on through several ranges."""
+        return range(bisect_left(ranges["last_key"], key), bisect_right(ranges["first_key"], key))
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(i, key) for key in batch.column("url_key").to_pylist() for i in among(sent.value, key)]
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string())], ["part", "url_key"])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(folder)
+        wanted = ((part, key) for batch in batches for part, key in zip(batch.column("part").to_pylist(), batch.column("url_key").to_pylist()))
+        for part, keys in groupby(wanted, itemgetter(0)):
+            name, offset, size = (sent.value[c][part] for c in ("part", "offset", "size"))
+            with store.open_input_file(f"{root}/{name}") as file:
+                directory = _read_packed(file, offset, size).to_pydict()
+                in_blocks = ((i, key) for _, key in keys for i in among(directory, key))
+                for i, inside in groupby(in_blocks, itemgetter(0)):  # keys come in order, so each block is read once
+                    lines = _read_packed(file, directory["offset"][i], directory["size"][i])
+                    in_order = lines.column("url_key").to_pylist()
+                    found = [n for _, key in inside for n in range(bisect_left(in_order, key), bisect_right(in_order, key))]
+                    yield from lines.take(pa.array(found, pa.int64())).combine_chunks().to_batches()
+
+    keys = urls.select(url_key(F.col("url")).alias("url_key")).distinct().mapInArrow(route, "part long, url_key string")
+    # The rows are small but stand for much reading, so their number of tasks is fixed.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return keys.repartitionByRange(tasks, "part", "url_key").sortWithinPartitions("part", F.encode("url_key", "utf-8")).mapInArrow(look_up, _CAPTURES)
 
 
 def _parsed(record: bytes) -> tuple:
@@ -205,5 +241,5 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     returns what its records say."""
     pages = spark.read.parquet(f"{folder}/pages.parquet")
     archives = new_folder(spark, "archives")
-    index = index_captures(write_archives(pages, archives))
-    return read_records(locate(index, pages), archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    index = index_captures(write_archives(pages, archives), archives)
+    return read_records(locate(index, pages, archives), archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
