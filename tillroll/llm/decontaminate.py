@@ -24,7 +24,7 @@ from tillroll.session import materialize
 
 PHRASE_WORDS = 10
 SHARD_WORDS = 1 << 20
-# Phrases sent to the tasks at once (80 bytes each); more are sent in turns.
+# Phrases and their items sent to the tasks at once (88 bytes each at most); more are sent in turns.
 PHRASES_AT_ONCE = 200_000
 
 _PARTS = ["vocabulary", "starts", "first_rows", "planes", "stored", "positions"]
@@ -77,24 +77,28 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], ["item_id", "words"])
 
 
-def _blocks(phrases: DataFrame) -> Iterator[tuple[list[int | None], np.ndarray, np.ndarray]]:
-    """Phrases in blocks of bounded size: item ids, padded word hashes, lengths."""
-    block = []
+def _blocks(phrases: DataFrame) -> Iterator[tuple[list[tuple[int, ...]], np.ndarray, np.ndarray, np.ndarray]]:
+    """Distinct phrases in blocks of bounded size: the sets of items that share
+    phrases, and for each phrase its set, padded word hashes and length."""
+    sets: dict[tuple[int, ...], int] = {}
+    block, size = [], 0
 
     def packed():
         lengths = np.array([len(w) // 8 for _, w in block], np.int64)
         padded = b"".join(bytes(w).ljust(8 * PHRASE_WORDS, b"\0") for _, w in block)
-        return [i for i, _ in block], np.frombuffer(padded, np.uint64).reshape(-1, PHRASE_WORDS), lengths
+        return list(sets), np.array([s for s, _ in block], np.int64), np.frombuffer(padded, np.uint64).reshape(-1, PHRASE_WORDS), lengths
 
-    for row in phrases.toLocalIterator():
-        block.append((row["item_id"], row["words"]))
-        if len(block) == PHRASES_AT_ONCE:
+    for row in phrases.groupBy("words").agg(F.array_sort(F.collect_set("item_id")).alias("items")).toLocalIterator():
+        items = tuple(row["items"])
+        block.append((sets.setdefault(items, len(sets)), row["words"]))
+        size += max(1, len(items))
+        if size >= PHRASES_AT_ONCE:
             yield packed()
-            block = []
+            sets, block, size = {}, [], 0
     yield packed()
 
 
-def _search_shard(shard: dict, items: list[int | None], phrases: np.ndarray, lengths: np.ndarray) -> pd.DataFrame:
+def _search_shard(shard: dict, item_sets: list[tuple[int, ...]], set_of: np.ndarray, phrases: np.ndarray, lengths: np.ndarray) -> pd.DataFrame:
     index = FmIndex(shard)
     n_docs = len(shard["doc_ids"])
     which, position = index.search(phrases, lengths)
@@ -109,11 +113,12 @@ def _search_shard(shard: dict, items: list[int | None], phrases: np.ndarray, len
     for doc, start, end in zip(text_of(edges[::2]).tolist(), edges[::2].tolist(), edges[1::2].tolist()):
         first = int(index.starts[doc])
         spans[doc].append({"start": start - first, "end": end - first})
-    for doc, phrase in set(zip(text_of(position).tolist(), which.tolist())):
-        found[doc].add(items[phrase])
+    for pair in np.unique(text_of(position) * len(item_sets) + set_of[which]).tolist():
+        doc, items = divmod(pair, len(item_sets))
+        found[doc].update(item_sets[items])
     return pd.DataFrame({
         "shard": shard["shard"], "doc_no": np.arange(n_docs, dtype=np.int32), "doc_id": pd.array(shard["doc_ids"], "Int64"), "text_key": shard["text_keys"],
-        "n_words": np.diff(index.starts) - 1, "items": [sorted(x for x in f if x is not None) for f in found], "spans": spans,
+        "n_words": np.diff(index.starts) - 1, "items": [sorted(f) for f in found], "spans": spans,
     })
 
 
