@@ -3,8 +3,8 @@
 The model is an interpolated modified Kneser-Ney model of character n-grams.
 Its counts are spread over the cluster by n-gram and joined with the counts of
 their contexts and shorter n-grams, which gives the probability of every n-gram
-that occurs in the documents.  The probabilities go to the documents in shards
-of bounded size.  A document whose perplexity lies far above the usual range of
+that occurs in the documents.  These are stored in order, in files of bounded size
+that the scoring tasks read; each document is read once.  A document whose perplexity lies far above the usual range of
 its language is rejected.
 
 A few insults hardly change the perplexity of a text.  Words that mark toxic
@@ -17,22 +17,26 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import words
-from tillroll.session import broadcast_if_small, materialize
+from tillroll.session import broadcast_if_small, materialize, new_folder
 
 ORDER = 5
 # A character is kept in 12 bits: itself, or one of 2,048 classes beyond the first 2,048 code points.
 CHAR_BITS = 12
-# Probabilities sent to the tasks at once, 12 bytes each.
-SHARD_NGRAMS = 4_000_000
+# Probabilities in a file of the stored model, about, 12 bytes each.
+FILE_NGRAMS = 1_000_000
+# Chunks of texts that are scored with one reading of the model.
+CHUNKS_SCORED = 12
 # Chunks whose n-grams are counted together before they leave a task.
 CHUNKS_TOGETHER = 32
 # Short texts vary much: each counts as if it had so many more characters of its
@@ -158,21 +162,45 @@ def toxic_words(docs: DataFrame, toxicity: DataFrame) -> frozenset[str]:
     return frozenset(r.word for r in marks.select("word").collect())
 
 
-def _score(shard: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Sums, for each document, the surprise of its n-grams in one shard of the
-    probabilities, and how many these are; and whether it has one of the words
-    sent with the shard."""
+def _store_model(chances: DataFrame) -> str:
+    """A new folder with the surprise of every n-gram, a range of them in each file."""
+    folder = new_folder(chances.sparkSession, "model")
+    files = max(1, -(-chances.count() // FILE_NGRAMS))
+    surprise = chances.select("ngram", (-F.ln("p")).cast("float").alias("surprise"))
+    surprise.repartitionByRange(files, "ngram").sortWithinPartitions("ngram").write.parquet(folder)
+    return folder
+
+
+def _surprises(ngrams: np.ndarray, store: fs.FileSystem, files: list[str]) -> np.ndarray:
+    """The surprise of each of ``ngrams``, which are in order and in the model."""
+    found = np.zeros(len(ngrams), np.float32)
+    for file in files:
+        part = pq.read_table(file, filesystem=store)
+        if len(part):
+            known, surprise = (part.column(c).to_numpy() for c in ("ngram", "surprise"))
+            here = slice(np.searchsorted(ngrams, known[0]), np.searchsorted(ngrams, known[-1], "right"))
+            found[here] = surprise[np.searchsorted(known, ngrams[here])]
+    return found
+
+
+def _score(model: str, marks: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each document the summed surprise of its characters, how many these
+    are, and whether it has one of the words ``marks``."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, surprise, marks = shard.value
-        for chunk in words.chunks(batches, "text"):
-            code, at = _ngrams(chunk.column("text"))
-            place = np.minimum(np.searchsorted(known, code), len(known) - 1)
-            here = known[place] == code
-            total = [np.concatenate([[0.0], np.cumsum(x)]) for x in (np.where(here, surprise[place], 0), here)]
-            sums = [pa.array(t[at[1:]] - t[at[:-1]], pa.float64()) for t in total]
-            toxic = pa.array([bool(marks) and not marks.isdisjoint(_distinct_words(t)) for t in chunk.column("text").to_pylist()], pa.bool_())
-            yield pa.RecordBatch.from_arrays([*(chunk.column(c) for c in ("doc_id", "row_key", "lang")), *sums, toxic], ["doc_id", "row_key", "lang", "surprise", "chars", "toxic"])
+        store, root = fs.FileSystem.from_uri(model)
+        files = [f.path for f in store.get_file_info(fs.FileSelector(root)) if f.path.endswith(".parquet")]
+        chunks = words.chunks(batches, "text")
+        while together := list(islice(chunks, CHUNKS_SCORED)):
+            coded = [_ngrams(chunk.column("text")) for chunk in together]
+            ngrams = np.unique(np.concatenate([np.unique(code) for code, _ in coded]))
+            surprise = _surprises(ngrams, store, files)
+            for chunk, (code, at) in zip(together, coded):
+                total = np.concatenate([[0.0], np.cumsum(surprise[np.searchsorted(ngrams, code)], dtype=np.float64)])
+                toxic = [bool(marks.value) and not marks.value.isdisjoint(_distinct_words(t)) for t in chunk.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [*(chunk.column(c) for c in ("doc_id", "row_key", "lang")), pa.array(total[at[1:]] - total[at[:-1]]), pa.array(np.diff(at)), pa.array(toxic, pa.bool_())],
+                    ["doc_id", "row_key", "lang", "surprise", "chars", "toxic"])
 
     return score
 
@@ -199,16 +227,8 @@ def rate(docs: DataFrame, trusted: DataFrame, toxicity: DataFrame | None = None)
 
     marks = frozenset() if toxicity is None else toxic_words(docs, toxicity)
 
-    shards = -(-chances.count() // SHARD_NGRAMS)
-    scored = []
-    for i in range(max(1, shards)):
-        part = chances.where(F.pmod(F.hash("ngram"), F.lit(max(1, shards))) == i).select("ngram", (-F.ln("p")).cast("float").alias("s")).toArrow().sort_by("ngram")
-        known, surprise = (part.column(c).to_numpy() for c in ("ngram", "s"))
-        sent = spark.sparkContext.broadcast((*((known, surprise) if len(known) else (np.array([-1]), np.zeros(1, np.float32))), frozenset() if i else marks))
-        scored.append(keyed.mapInArrow(_score(sent), "doc_id long, row_key long, lang string, surprise double, chars double, toxic boolean"))
-    sums = reduce(DataFrame.unionByName, scored).groupBy("doc_id", "row_key", "lang").agg(
-        (F.sum("surprise") / F.count("*") * len(scored)).alias("surprise"), (F.sum("chars") / F.count("*") * len(scored)).alias("chars"), F.max("toxic").alias("toxic"), F.count("*").alias("rows"))
-    sums = materialize(sums.withColumn("copies", F.expr(f"int(rows / {len(scored)})")).drop("rows"), "surprise")
+    score = _score(_store_model(chances), spark.sparkContext.broadcast(marks))
+    sums = materialize(keyed.mapInArrow(score, "doc_id long, row_key long, lang string, surprise double, chars long, toxic boolean"), "surprise")
 
     per_char = F.when(F.col("chars") > 0, F.col("surprise") / F.col("chars"))
     usual = sums.groupBy(F.coalesce("lang", F.lit("")).alias("language")).agg(*(F.percentile_approx(per_char, q, 10_000).alias(n) for n, q in (("median", 0.5), ("low", 0.25))))
@@ -218,8 +238,8 @@ def rate(docs: DataFrame, trusted: DataFrame, toxicity: DataFrame | None = None)
     limit = F.col("median") + F.greatest(MARGIN * (F.col("median") - F.col("low")), F.lit(LEAST_MARGIN))
     steadied = (F.col("surprise") + PRIOR_CHARS * F.col("median")) / (F.col("chars") + PRIOR_CHARS)
     judged = sums.join(usual, F.coalesce("lang", F.lit("")) == F.col("language"))
-    return judged.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(
-        "doc_id", "row_key", "lang", F.col("chars").cast("long").alias("chars"), F.exp(per_char).alias("perplexity"), F.exp(steadied).alias("steadied"),
+    return judged.select(
+        "doc_id", "row_key", "lang", "chars", F.exp(per_char).alias("perplexity"), F.exp(steadied).alias("steadied"),
         F.exp(limit).alias("limit"), (~F.col("toxic") & F.coalesce(steadied <= limit, F.lit(True))).alias("accepted"))
 
 
