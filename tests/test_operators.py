@@ -9,9 +9,12 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from tests.conftest import ledger
+from tillroll.operators import cleaning
 from tillroll.operators.keys import dense_keys, lookup_many_to_one
 from tillroll.operators.median import exact_median
 from tillroll.operators.profiling import approx_profile_coverage, profile_coverage
+from tillroll.sources import contract
 from tillroll import jobs
 
 
@@ -110,3 +113,17 @@ def test_fused_profile_row_matches_separate_profiles(spark, small_folder):
     ]
     for fused, separate in pairs:
         assert sorted(map(tuple, fused.collect())) == sorted(map(tuple, separate.collect()))
+
+
+# ---- plans of large tables --------------------------------------------------------
+
+
+def test_sales_are_found_among_finished_lines(spark):
+    """A filter on the status must not tidy and parse the raw cells a second time."""
+    staged = cleaning.staging_clean(contract.raw_lines(*ledger(spark, [("A", 1, "1", "P", "d", "1", "2022-01-01 10:00:00", "2", None, "UK")])))
+
+    def work(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("translate(")
+
+    assert 0 < work(cleaning.valid_sales(staged)) <= work(staged)
+    assert cleaning.valid_sales(staged).count() == 1
