@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import ledger
 from tillroll.operators import cleaning
+from tillroll.operators import star as star_ops
 from tillroll.operators.keys import dense_keys, lookup_many_to_one
 from tillroll.operators.median import exact_median
 from tillroll.operators.profiling import approx_profile_coverage, profile_coverage
@@ -127,3 +128,19 @@ def test_sales_are_found_among_finished_lines(spark):
 
     assert 0 < work(cleaning.valid_sales(staged)) <= work(staged)
     assert cleaning.valid_sales(staged).count() == 1
+
+
+def test_latest_description_breaks_ties_by_sheet_file_and_row(spark):
+    early, late = "2022-01-01 23:59:59", "2022-01-02 00:00:00"
+    lines = [
+        ("P", "oldest, last row", early, "Z", "z", 99), ("P", "first row", late, "B", "a", 1), ("P", "last row", late, "B", "a", 2),
+        ("P", "other file", late, "B", "Z", 9), ("P", "other sheet", late, "A", "z", 9), ("Q", "only", early, "A", "a", 1),
+    ]
+    sales = spark.createDataFrame(lines, "stock_code string, description string, t string, source_sheet string, source_file string, source_row_number long")
+    sales = sales.selectExpr("*", "cast(t as timestamp_ntz) as invoice_timestamp", "cast(t as date) as sale_date")
+    found = star_ops.dim_product(sales)
+    assert [(r.product_key, r.stock_code, r.product_description, str(r.first_sale_date), str(r.last_sale_date)) for r in found.orderBy("product_key").collect()] == [
+        (1, "P", "last row", "2022-01-01", "2022-01-02"), (2, "Q", "only", "2022-01-01", "2022-01-01")]
+    # The lines themselves are not sorted, so a task's memory doesn't follow their number.
+    plan = star_ops.dim_product(sales, 2)._jdf.queryExecution().executedPlan().toString()
+    assert [word for word in plan.split("BroadcastExchange")[0].split() if "Aggregate" in word][-1].startswith("HashAggregate")
