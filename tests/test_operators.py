@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tests.conftest import ledger
+from tillroll.functions.text import normalize_text, normalize_text_columns
 from tillroll.operators import cleaning
 from tillroll.operators import star as star_ops
 from tillroll.operators.keys import dense_keys, lookup_many_to_one
@@ -144,3 +145,20 @@ def test_latest_description_breaks_ties_by_sheet_file_and_row(spark):
     # The lines themselves are not sorted, so a task's memory doesn't follow their number.
     plan = star_ops.dim_product(sales, 2)._jdf.queryExecution().executedPlan().toString()
     assert [word for word in plan.split("BroadcastExchange")[0].split() if "Aggregate" in word][-1].startswith("HashAggregate")
+
+
+def test_cells_are_tidied_alike_with_plain_and_other_white_space(spark):
+    plain = "  Mug   blue 1 "
+    texts = [plain, plain.replace(" ", " "), plain.replace(" ", "\t"), "\x1c Mug 　 blue 1\n", "   ", " ", "", None, "É  é "]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    tidied = normalize_text_columns(df.withColumn("c", F.col("t")), {"t": True}).withColumn("c", normalize_text("c", True))
+    rows = tidied.orderBy("i").collect()
+    assert [r.t for r in rows] == ["MUG BLUE 1"] * 4 + [None] * 4 + ["É É"]
+    assert [r.c for r in rows] == [r.t for r in rows]
+
+
+def test_fractions_are_found_at_the_ends_of_the_range(spark):
+    q = ["999999999999.999999", "999999999999", "-999999999999.999999", "-999999999999", "0.000001", "-0.000001", "0", None]
+    df = spark.createDataFrame([(x and Decimal(x),) for x in q], "q decimal(18,6)")
+    found = [r[0] for r in df.select(cleaning.is_fractional(F.col("q"))).collect()]
+    assert found == [True, False, True, False, True, True, False, None]
