@@ -18,6 +18,7 @@ from tillroll.schemas import MODEL_TABLES, schema_of
 from tillroll.session import materialize, new_folder
 from tillroll.sources import model_store
 from tillroll.sources.contract import raw_lines
+from tillroll.sources.csv_exports import read_exports
 from tillroll.streaming.ledger_stream import LedgerStream
 
 
@@ -211,3 +212,11 @@ def test_exports_are_read_by_their_own_headers(spark, tmp_path):
     assert same(got, cleaning.staging_clean(raw_lines(lines, headers)))
     rejected = {r.source_sheet: (r.missing, r.extra) for r in spark.read.json(f"{out}/rejected").collect()}
     assert rejected == {"Extra": ([], ["Reason"]), "Lacking": (["Country"], [])}
+
+
+def test_lines_of_exports_are_parsed_once_and_stored(spark, tmp_path):
+    names = [*REQUIRED, "source_file", "source_sheet", "sheet_ordinal", "source_row_number"]
+    (tmp_path / "one.csv").write_text(",".join(names) + "\n1,A,MUG,2,2022-01-05 10:00,1.50,,UK,b.xlsx,One,0,2\n")
+    lines, _ = read_exports(spark, str(tmp_path))
+    assert lines.count() == 1
+    assert lines.inputFiles() and all(f.endswith(".parquet") for f in lines.inputFiles())
