@@ -120,6 +120,17 @@ def test_a_missing_output_fails_its_check(spark, small_folder, tmp_path):
         assert len(report) == 8 and report[check] == "FAIL", folder
 
 
+def test_integrity_reads_written_staging_once(spark, monkeypatch):
+    run = build.Run(spark, new_folder(spark, "run"))
+    for folder in ("staging_csv", "quarantine_csv"):
+        write_csv(spark.createDataFrame([], schema_of("staging_clean")), run.path("clean", folder))
+    run.mark("clean")
+    read = []
+    monkeypatch.setattr(integrity, "read_csv", lambda s, path, schema: read.append(path.rsplit("/", 1)[-1]) or read_csv(s, path, schema))
+    integrity.artifact_integrity(spark, run.root)
+    assert sorted(read) == ["quarantine_csv", "staging_csv"]
+
+
 def test_stages_that_a_build_does_not_reach_count_nothing(spark, small_folder):
     expected = spark.createDataFrame([("missing.xlsx", "00")], fingerprint.EXPECTED_DIGESTS_SCHEMA)
     summary = build.full_build(spark, small_folder, new_folder(spark, "build"), build.BuildOptions(expected_digests=expected))
