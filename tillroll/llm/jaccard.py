@@ -5,12 +5,15 @@ Documents with the same set of n-grams are one class, and classes are compared:
 1. An n-gram's hash decides its group.  Similar sets differ in so few n-grams
    that, with one group more than that, some group must be the same in both.
    Classes that share a group's contents are put in one family; others cannot
-   be similar.  N-grams of widespread passages are left out of the groups, so
-   that such a passage alone makes no family.
+   be similar.  A family holds sets of one band of sizes, and those just below it
+   as guests, so that chance likenesses don't chain short texts to long ones.
+   N-grams of widespread passages are left out of the groups, so that such a
+   passage alone makes no family.
 2. In a family every set becomes a point, its count of n-grams in each of many
    groups, in an R-tree.  The summed minima of two points' coordinates bound the
    overlap of the sets, and those of a point and a node's upper corner bound it
-   for all sets below.  What survives is compared exactly.
+   for all sets below.  What survives is compared exactly.  A large family is first
+   split by its points alone, which take a small part of the room of the sets.
 3. Links between classes are joined to components.
 
 Only as many links leave a task as connect its classes, so a large group of near
@@ -35,7 +38,9 @@ from tillroll.session import materialize
 
 # N-grams of one family that a task compares with as many others.
 FAMILY_BLOCK = 2_000_000
-LEAF = 16
+# The same where only their points are compared.
+POINTS_BLOCK = 4_000_000
+LEAF = 256
 # Counters that tell widespread n-grams from others.
 COUNTERS_BITS = 20
 _HASH_BITS = 50  # the other bits number the text within a chunk
@@ -91,12 +96,14 @@ def _sums(values: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def _set_keys(members: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """A hash of each whole set."""
-    return words.mixed(_sums(words.mixed(members), at) + np.diff(at).astype(np.uint64))
+    """An even hash of each whole set.  The odd number after it stands for the set as
+    a guest in the next band."""
+    return words.mixed(_sums(words.mixed(members), at) + np.diff(at).astype(np.uint64)) & ~np.uint64(1)
 
 
 def _group_keys(members: np.ndarray, at: np.ndarray, like: Likeness, widespread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the contents of each set's groups, and the set of each.
+    """Hashes of the contents of each set's groups, and the owner of each: twice the
+    set's number, and one more for its groups in the next band.
 
     Groups leave out ``widespread`` n-grams, which changes nothing for similar
     sets: they still differ in as few.  A set that keeps too little for that has
@@ -113,7 +120,7 @@ def _group_keys(members: np.ndarray, at: np.ndarray, like: Likeness, widespread:
         for i in still:  # two such sets may share nothing but empty groups
             band = np.searchsorted(like.bands()[0], sizes[i], "right") - 1
             keys.append(words.mixed(np.array([band, band + 1], np.uint64)))
-            owners.append(np.full(2, i))
+            owners.append(np.array([2 * i, 2 * i + 1]))
     return np.concatenate([np.zeros(0, np.uint64), *keys]), np.concatenate([np.zeros(0, np.int64), *owners])
 
 
@@ -124,7 +131,7 @@ def _keys_of(members: np.ndarray, at: np.ndarray, sizes: np.ndarray, like: Liken
     lows, groups, spare = like.bands()
     kept, own, top = np.diff(at), np.searchsorted(lows, sizes, "right") - 1, len(lows) - 1
     keys, owners, hollow = [], [], [np.zeros(0, np.int64)]
-    for band, chosen in ((own, sizes > 0), (own + 1, (sizes > 0) & (100 * sizes >= like.percent * lows[np.minimum(own + 1, top)]))):
+    for guest, band, chosen in ((0, own, sizes > 0), (1, own + 1, (sizes > 0) & (100 * sizes >= like.percent * lows[np.minimum(own + 1, top)]))):
         band = np.minimum(band, top)
         which = np.flatnonzero(chosen & (groups[band] > 0))
         owner = np.repeat(which, kept[which])
@@ -136,7 +143,7 @@ def _keys_of(members: np.ndarray, at: np.ndarray, sizes: np.ndarray, like: Liken
             first = edges[:-1]
             place = words.mixed(band[owner[first]].astype(np.uint64) << np.uint64(32) | group[first])
             keys.append(words.mixed(_sums(words.mixed(member), edges) ^ place))
-            owners.append(owner[first])
+            owners.append(2 * owner[first] + guest)
             filled = np.bincount(owner[first], minlength=len(sizes))
         hollow.append(which[groups[band[which]] - filled[which] > spare[band[which]]])
     return keys, owners, np.unique(np.concatenate(hollow))
@@ -184,19 +191,23 @@ class _Node:
         if len(members) > LEAF:
             inside = points[members]
             by = np.argsort(inside[:, np.argmax(np.ptp(inside, axis=0))], kind="stable")
-            self.children = [_Node(points, sizes, part) for part in np.array_split(members[by], min(LEAF, -(-len(members) // LEAF)))]
+            self.children = [_Node(points, sizes, part) for part in np.array_split(members[by], min(16, -(-len(members) // LEAF)))]
             self.corners = np.stack([c.upper for c in self.children])
             self.least = np.array([c.smallest for c in self.children])
         self.upper, self.smallest = points[members].max(0), sizes[members].min()
 
 
-def _links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, like: Likeness) -> list[tuple[int, int]]:
+def _points(sets: list[np.ndarray], groups: np.ndarray) -> list[np.ndarray]:
+    """Each set's count of n-grams in each of its number of ``groups``."""
+    return [np.bincount((s % np.uint64(g)).astype(np.int64), minlength=g) for s, g in zip(sets, groups)]
+
+
+def _links(
+    points: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray, like: Likeness, sets: list[np.ndarray] | None = None
+) -> list[tuple[int, int]]:
     """Links between ``left`` and ``right`` members that connect all that are
-    connected by similar pairs."""
-    sizes = np.array([len(s) for s in sets])
-    groups = int(np.clip(sizes.max() // 8, 16, 1024))
-    points = np.stack([np.bincount((s % np.uint64(groups)).astype(np.int64), minlength=groups) for s in sets]).astype(np.int32)
-    root = list(range(len(sets)))
+    connected by similar pairs; without ``sets``, by pairs whose points allow it."""
+    root = list(range(len(points)))
 
     def find(i: int) -> int:
         while root[i] != i:
@@ -214,12 +225,57 @@ def _links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, like: Li
                 continue
             near = like.similar(np.minimum(points[node.members], points[i]).sum(1), sizes[node.members] + sizes[i])
             for j in node.members[near].tolist():
-                if find(i) != find(j) and like.similar(len(np.intersect1d(sets[i], sets[j], assume_unique=True)), sizes[i] + sizes[j]):
+                if find(i) == find(j):
+                    continue
+                if sets is None or like.similar(len(np.intersect1d(sets[i], sets[j], assume_unique=True)), sizes[i] + sizes[j]):
                     root[find(j)] = find(i)
                     found.append((i, j))
     return found
 
 
+def _compared(keyed: DataFrame, members: DataFrame, like: Likeness, buckets: int, by_points: bool = False) -> DataFrame:
+    """Links between the classes of each family of ``members`` (``class``,
+    ``row_key`` of a text in ``keyed``, ``n``, ``family``)."""
+    block = POINTS_BLOCK if by_points else FAMILY_BLOCK
+    blocks = members.groupBy("family").agg(
+        F.ceil(F.sum("n") / block).cast("int").alias("blocks"), F.greatest(F.max("n") / 4, F.lit(64)).cast("int").alias("groups"))
+    # A large family is compared block by block; small ones share a task.
+    placed = members.select("class", "row_key", "family").join(blocks, "family").withColumn("block", F.pmod(F.hash("class"), F.col("blocks")))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in words.chunks(batches, "text"):
+            ngrams, at = _sets(chunk.column("text"), like.ngram)
+            content = [ngrams[a:b] for a, b in zip(at, at[1:])]
+            if by_points:  # a group holds four n-grams or so, never more than a byte counts
+                content = [np.minimum(p, 255).astype(np.uint8) for p in _points(content, chunk.column("groups").to_numpy())]
+            columns = [*(chunk.column(c) for c in ("class", "family", "blocks", "block")), pa.array(np.diff(at)), pa.array([c.tobytes() for c in content], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["class", "family", "blocks", "block", "n", "content"])
+
+    def link(task: pa.Table) -> pa.Table:
+        table = task.sort_by("family")
+        family, block, name, sizes = (table.column(c).to_numpy() for c in ("family", "block", "class", "n"))
+        content = [np.frombuffer(s, np.uint8 if by_points else np.uint64) for s in table.column("content").to_pylist()]
+        edges = [0, *(np.flatnonzero(family[1:] != family[:-1]) + 1), len(family)]
+        found = []
+        for a, b in zip(edges, edges[1:]):
+            inside = np.arange(b - a)
+            first = block[a:b] == block[a:b].min()
+            left, right = (inside, inside) if first.all() else (inside[first], inside[~first])
+            sets = None if by_points else content[a:b]
+            groups = np.full(b - a, np.clip(sizes[a:b].max() // 8, 16, 1024))
+            points = np.stack(content[a:b] if by_points else _points(sets, groups)).astype(np.int32)
+            found += [(name[a + i], name[a + j]) for i, j in _links(points, sizes[a:b], left, right, like, sets)]
+        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
+
+    # Merged, not broadcast while there are few: the plan is the same at every size.
+    texts = keyed.select("row_key", "text").join(placed.hint("merge"), "row_key").select("text", "class", "family", "blocks", "block", "groups")
+    gathered = texts.mapInArrow(gather, "class long, family long, blocks int, block int, n long, content binary")
+    pool = F.when(F.col("blocks") > 1, F.col("family")).otherwise(F.pmod(F.hash("family"), F.lit(buckets)))
+    tasks = gathered.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "class", "family", "block", "n", "content", pool.alias("pool"), F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    return materialize(tasks.groupBy("pool", "i", "j").applyInArrow(link, "a long, b long"), "similar-classes")
+
+
 def near_duplicates(docs: DataFrame, like: Likeness) -> DataFrame:
     """One row per document: ``doc_id``, ``row_key`` (hash of id and text),
     ``n_shingles``, ``component``, a number for all that are linked by any path
@@ -247,7 +303,8 @@ def near_duplicates(docs: DataFrame, like: Likeness) -> DataFrame:
             keys, owner = _group_keys(members, at, like, widespread.value)
             bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
             order = np.argsort(bucket, kind="stable")
-            keys, classes = keys[order], _set_keys(members, at)[owner[order]]
+            keys, owner = keys[order], owner[order]
+            classes = _set_keys(members, at)[owner >> 1] | (owner & 1).astype(np.uint64)
             edges = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
             full = [(b, keys[i:j].astype(np.uint32).tobytes(), classes[i:j].tobytes()) for b, (i, j) in enumerate(zip(edges, edges[1:])) if j > i]
             if full:
@@ -256,39 +313,20 @@ def near_duplicates(docs: DataFrame, like: Likeness) -> DataFrame:
     described = materialize(keyed.mapInArrow(describe, "doc_id long, row_key long, n_shingles long, class long"), "ngram-sets")
     dealt = keyed.select("text").mapInArrow(deal, "bucket int, keys binary, classes binary")
     stars = dealt.groupBy("bucket").applyInArrow(_stars, "a long, b long")
-    families = components(materialize(stars, "shared-groups")).toDF("class", "family")
+    families = components(materialize(stars, "shared-groups")).select(
+        F.col("node").bitwiseAND(F.lit(-2)).alias("class"), F.col("node").bitwiseAND(F.lit(1)).alias("guest"), F.col("component").alias("family"))
 
     classes = described.groupBy("class").agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n"))
     members = materialize(families.join(classes, "class"), "families")
-    blocks = members.groupBy("family").agg(F.ceil(F.sum("n") / FAMILY_BLOCK).cast("int").alias("blocks"))
-    # A large family is compared block by block; small ones share a task.
-    placed = members.join(blocks, "family").withColumn("block", F.pmod(F.hash("class"), F.col("blocks")))
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in words.chunks(batches, "text"):
-            ngrams, at = _sets(chunk.column("text"), like.ngram)
-            sets = pa.array([ngrams[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([*(chunk.column(c) for c in ("class", "family", "blocks", "block")), sets], ["class", "family", "blocks", "block", "ngrams"])
-
-    def link(task: pa.Table) -> pa.Table:
-        table = task.sort_by("family")
-        family, block, name = (table.column(c).to_numpy() for c in ("family", "block", "class"))
-        sets = [np.frombuffer(s, np.uint64) for s in table.column("ngrams").to_pylist()]
-        edges = [0, *(np.flatnonzero(family[1:] != family[:-1]) + 1), len(family)]
-        found = []
-        for a, b in zip(edges, edges[1:]):
-            inside = np.arange(b - a)
-            first = block[a:b] == block[a:b].min()
-            left, right = (inside, inside) if first.all() else (inside[first], inside[~first])
-            found += [(name[a + i], name[a + j]) for i, j in _links(sets[a:b], left, right, like)]
-        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
-
-    # Merged, not broadcast while there are few: the plan is the same at every size.
-    gathered = keyed.select("row_key", "text").join(placed.drop("n").hint("merge"), "row_key").select("text", "class", "family", "blocks", "block").mapInArrow(gather, "class long, family long, blocks int, block int, ngrams binary")
-    pool = F.when(F.col("blocks") > 1, F.col("family")).otherwise(F.pmod(F.hash("family"), F.lit(buckets)))
-    tasks = gathered.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "class", "family", "block", "ngrams", pool.alias("pool"), F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    links = materialize(tasks.groupBy("pool", "i", "j").applyInArrow(link, "a long, b long"), "similar-classes")
+    # Guests alone are compared in the family of their own band.
+    totals = members.groupBy("family").agg(F.sum("n").alias("total"), F.min("guest").alias("all_guests")).where("all_guests = 0")
+    hosted = members.join(totals, "family").select("class", "row_key", "n", "family", "total")
+    large = hosted.where(F.col("total") > FAMILY_BLOCK)
+    families = hosted.where(F.col("total") <= FAMILY_BLOCK).drop("total")
+    if not large.isEmpty():
+        split = components(_compared(keyed, large, like, buckets, by_points=True)).toDF("class", "family")
+        families = families.unionByName(split.join(classes, "class"))
+    links = _compared(keyed, families, like, buckets)
 
     joined = components(links).toDF("class", "component")
     ids = described.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
