@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll import session
 from tillroll import jobs
 from tillroll.operators import checks
 from tillroll.plans import build, integrity
@@ -150,3 +151,12 @@ def test_fingerprint_statuses(spark, small_folder):
     with pytest.raises(checks.ModelGateError):
         fingerprint.require_fingerprints(report)
     assert report.where(F.col("status") == "MISMATCH").count() == 1
+
+
+def test_a_task_reads_a_bounded_part_of_the_stored_lines(spark, monkeypatch):
+    monkeypatch.setattr(session, "LINES_PART_BYTES", 1000)
+    slots = spark.sparkContext.defaultParallelism
+    lines = session.store_lines(spark.range(4 * slots).repartition(4 * slots), "lines")
+    assert lines.rdd.getNumPartitions() == len(lines.inputFiles()) > slots
+    assert lines.sparkSession is spark and spark.conf.get("spark.sql.files.maxPartitionBytes") != "1000"
+    assert sorted(r.id for r in lines.collect()) == list(range(4 * slots))
